@@ -47,8 +47,11 @@ def _is_group(t: Column) -> Column:
 
 
 def price_tokens(toks: Column, anchor: Column) -> Column:
-    """Tokens 3 .. anchor-3: list price, cost and their split thousands groups."""
-    return F.slice(toks, 4, anchor - 5)
+    """Tokens 3 .. anchor-3: list price, cost and their split thousands groups.
+
+    Total for every line (empty when there is no room), since Catalyst may evaluate it
+    before the filter that drops rejected lines."""
+    return F.slice(toks, 4, F.greatest(anchor - 5, F.lit(0)))
 
 
 def repair_prices(p: Column) -> tuple[Column, Column]:

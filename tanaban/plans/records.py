@@ -32,7 +32,7 @@ from tanaban.sources.snapshot import read_snapshot as read_snapshot_table
 from tanaban.sources.snapshot import write_snapshot as write_snapshot_run
 from tanaban.sources.spool import decode_spool, spool_line_bytes as encode_records
 from tanaban.sources.tables import read_table, table_path
-from tanaban.storage import new_job_dir, run_id
+from tanaban.storage import new_job_dir, run_id, stage
 
 SPOOL_ORDER = ["shard", "line_no"]
 
@@ -117,7 +117,9 @@ def resolve_jans_keep_first(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def resolve_jans_literal(spark: SparkSession, tables: str) -> DataFrame:
-    return _resolved(spark, tables, "literal")
+    keys = stage(_spool_keys(spark, tables), "spool_keys")
+    kept = dedup.resolve_jans(keys, policy="literal", order=SPOOL_ORDER)
+    return kept.select("shard", "line_no", "jan", "name", "part_no")
 
 
 def jan_conflict_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -147,9 +149,11 @@ def new_item_fetch_list(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _feed_from_spool(spark: SparkSession, tables: str, policy: str, margin_filter: bool) -> DataFrame:
-    return clean_catalog_rows(
-        spool_records(spark, tables), SITE_ORIGIN, SPOOL_ORDER, policy=policy, margin_filter=margin_filter
-    )
+    records = spool_records(spark, tables)
+    if policy == "literal":
+        # the whole-table rule reads the records in several passes
+        records = stage(records, "spool_records")
+    return clean_catalog_rows(records, SITE_ORIGIN, SPOOL_ORDER, policy=policy, margin_filter=margin_filter)
 
 
 def rebuild_feed_offline(spark: SparkSession, tables: str) -> DataFrame:
@@ -289,6 +293,7 @@ def publish(spark: SparkSession, spool: DataFrame, root: str, origin: str = SITE
     cleans the snapshot as written into the feed (drop_conflicts, margin filter) and
     exports the dated Shift-JIS CSV. Returns the paths written and the feed DataFrame."""
     rid = run_id()
+    spool = stage(spool, "spool_text")
     quarantine = f"{root}/rejects/run={rid}"
     reject_lines(spool).select("shard", "line_no", "line", "reject_reason").write.parquet(quarantine)
     merged = with_position(parse_records(spool, keep=SPOOL_ORDER), SPOOL_ORDER, "seq")

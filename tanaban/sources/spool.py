@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tanaban.functions.text import decode_line, encode_text
 from tanaban.operators.ordering import with_position
+from tanaban.operators.parallel import spread
 from tanaban.operators.spool import record_line
 from tanaban.schema import RAW
 from tanaban.storage import join_path
@@ -23,7 +24,7 @@ SPOOL_ENCODING = "cp932"
 def decode_spool(lines: DataFrame, raw: str = "raw", encoding: str = SPOOL_ENCODING) -> DataFrame:
     """Replace the byte column `raw` by the decoded, whitespace-stripped `line`."""
     cols = [c for c in lines.columns if c != raw]
-    return lines.select(*cols, decode_line(F.col(raw), encoding).alias("line"))
+    return spread(lines).select(*cols, decode_line(F.col(raw), encoding).alias("line"))
 
 
 def read_spool_files(spark: SparkSession, path: str, shard_pattern: str = r"output_(\d+)") -> DataFrame:

@@ -109,3 +109,15 @@ def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created earlier in the same run (never an input path)."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
+
+
+def stage(df, job: str):
+    """Write `df` as a Parquet work table under the work root and return it read back.
+
+    Used where a plan reads the same expensive input several times: later branches read
+    columnar files instead of recomputing Python steps, and the written table cuts the
+    lineage, so a lost executor never forces a recompute from the raw input."""
+    spark = df.sparkSession
+    path = new_job_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
