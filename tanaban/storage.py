@@ -121,3 +121,16 @@ def stage(df, job: str):
     path = new_job_dir(spark, job)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: folders as they are; a single file as a
+    one-file glob (the source lists folders or globs, not plain files)."""
+    if is_file(spark, path):
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
