@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tanaban.functions import clean as C
+from tanaban.operators import buckets as B
 from tanaban.operators import dedup
 from tanaban.operators.feed import (
     clean_records,
@@ -26,7 +27,7 @@ from tanaban.plans.catalog import raw_order_columns
 from tanaban.operators.incremental import feed_added as added_rows
 from tanaban.operators.incremental import feed_changes as changed_rows
 from tanaban.schema import FEED, RAW
-from tanaban.site import SITE_ORIGIN
+from tanaban.site import BUCKET_CAP, SITE_ORIGIN
 from tanaban.sources.feed_csv import export_feed, feed_csv_lines
 from tanaban.sources.snapshot import read_snapshot as read_snapshot_table
 from tanaban.sources.snapshot import write_snapshot as write_snapshot_run
@@ -309,3 +310,31 @@ def publish_run(spark: SparkSession, tables: str) -> DataFrame:
     """Run `publish` over the spool table into a fresh job folder; return the feed."""
     out = publish(spark, spool_text(spark, tables), new_job_dir(spark, "publish"))
     return out["feed"]
+
+
+# ---------------------------------------------------------------- search buckets
+
+def _bucket_input(spark: SparkSession, tables: str) -> DataFrame:
+    recs = spool_records(spark, tables)
+    return recs.select(*SPOOL_ORDER, "maker", "part_no", "name", C.parse_list_price(C.clean_text("list_price")).alias("price"))
+
+
+def capped_buckets(spark: SparkSession, tables: str) -> DataFrame:
+    products = stage(_bucket_input(spark, tables), "bucket_input")
+    return B.capped_buckets(products, BUCKET_CAP, SPOOL_ORDER)
+
+
+def bucket_summary(spark: SparkSession, tables: str) -> DataFrame:
+    return B.bucket_summary(capped_buckets(spark, tables)).select(
+        "level", "maker", "lo", "hi", "part_char", "kana", "products", "overflow"
+    )
+
+
+def approx_bucket_sizes(spark: SparkSession, tables: str) -> DataFrame:
+    recs = drop_missing_jan_rows(spool_records(spark, tables))
+    keyed = recs.select(
+        "maker",
+        C.normalize_jan(C.clean_text("jan")).alias("jan"),
+        C.parse_list_price(C.clean_text("list_price")).alias("price"),
+    )
+    return B.approx_distinct_per_band(keyed, "jan")
