@@ -20,9 +20,9 @@ MIN_TOKENS = 11
 
 
 def tokens(line) -> Column:
-    """Split on every comma, keeping empty tokens (an empty line is one empty token)."""
+    """Split on every comma, keeping empty tokens (an empty or null line is one empty token)."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.split(c, ",", -1)
+    return F.split(F.coalesce(c, F.lit("")), ",", -1)
 
 
 def anchor_index(toks: Column) -> Column:
