@@ -48,7 +48,11 @@ def with_position(
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).cast("long")
     ).drop("_cnt")
-    joined = ranged.join(F.broadcast(offsets), ["_pid", *gcols], "inner")
+    offsets = offsets.select("_pid", *[F.col(g).alias(f"_g_{g}") for g in gcols], "_start", "_offset")
+    cond = [ranged["_pid"] == offsets["_pid"]] + [ranged[g].eqNullSafe(offsets[f"_g_{g}"]) for g in gcols]
+    # one row per (partition, group): bounded by the partition count when groups are few
+    small = F.broadcast(offsets) if not gcols else offsets
+    joined = ranged.join(small, cond, "inner").drop(offsets["_pid"]).drop(*[f"_g_{g}" for g in gcols])
     return joined.withColumn(
         name, (F.col("_offset") + F.col("_local") - F.col("_start")).cast("long")
     ).drop("_pid", "_local", "_start", "_offset")

@@ -33,7 +33,7 @@ def read_spool_files(spark: SparkSession, path: str, shard_pattern: str = r"outp
     `shard` comes from the file name. `line_no` is the 0-based line position within a
     shard, from the file name, the split offset and the position inside the split."""
     df = spark.read.text(path).select(
-        F.regexp_extract(F.col("_metadata.file_name"), shard_pattern, 1).cast("int").alias("shard"),
+        F.regexp_extract(F.col("_metadata.file_name"), shard_pattern, 1).try_cast("int").alias("shard"),
         F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
