@@ -45,10 +45,8 @@ def first_digits(c) -> Column:
 
 
 def digits_to_long(digits: Column) -> Column:
-    """Digit text to bigint; empty or too long gives null instead of an error."""
-    return F.when(
-        (F.length(digits) > 0) & (F.length(digits) <= 18), digits.cast("long")
-    )
+    """Digit text to bigint; empty or out of range gives null instead of an error."""
+    return digits.try_cast("long")
 
 
 def clean_text(c) -> Column:
