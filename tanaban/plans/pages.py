@@ -13,7 +13,10 @@ from tanaban.operators.ordering import with_position
 from tanaban.operators.spool import record_line
 from tanaban.schema import RAW
 from tanaban.sources.snapshot import read_snapshot
+from tanaban.sources.keys import write_keys
+from tanaban.sources.spool import write_spool
 from tanaban.sources.tables import read_table, table_path
+from tanaban.storage import join_path, new_job_dir, run_id, stage
 
 PAGE_ORDER = ["page_id", "pos"]
 
@@ -103,14 +106,31 @@ def extract_records(spark: SparkSession, tables: str) -> DataFrame:
     return kept.select("page_id", "pos", *RAW)
 
 
-def worker_extract_to_spool(spark: SparkSession, tables: str) -> DataFrame:
+def worker_lines(pages: DataFrame, known_jans: DataFrame) -> DataFrame:
     """Per shard, the first card of each raw barcode in fetch order, as numbered spool lines."""
-    kept = extract(_fields(spark, tables, carry=["shard"]), snapshot_jans(spark, tables))
+    kept = extract(K.card_fields(K.explode_cards(pages, carry=["shard"]), carry=["shard"]), known_jans)
     first = first_per_key(kept, ["shard", "jan"], PAGE_ORDER)
     lines = first.select("shard", "page_id", "pos", record_line(first).alias("line"))
     numbered = with_position(lines, PAGE_ORDER, "line_no", groups=["shard"])
     return numbered.select("shard", "line_no", "page_id", "pos", "line")
 
 
+def capture_run(pages: DataFrame, known_jans: DataFrame, root: str, rid: str) -> dict:
+    """A capture run: append each shard's new lines to its spool as cp932 (a new run
+    folder, so the previous spool stays as the backup) and record the finished page URLs
+    in each shard's ledger. Returns the lines and the paths written."""
+    lines = stage(worker_lines(pages, known_jans), "worker_lines")
+    spool = write_spool(lines, join_path(root, "spool"), rid)
+    finished = pages.select("shard", F.col("url").alias("entry")).distinct()
+    ledger = join_path(root, "ledger", f"run={rid}")
+    write_keys(finished.repartition("shard").select("shard", "entry"), ledger, partition_by=["shard"])
+    return {"lines": lines, "spool": spool, "ledger": ledger}
+
+
+def worker_extract_to_spool(spark: SparkSession, tables: str) -> DataFrame:
+    out = capture_run(_pages(spark, tables), snapshot_jans(spark, tables), new_job_dir(spark, "capture"), run_id())
+    return out["lines"]
+
+
 def with_page(spark: SparkSession, tables: str) -> DataFrame:
     return _pages(spark, tables).select("page_id", with_page_url(F.col("url"), F.lit(1)).alias("url"))

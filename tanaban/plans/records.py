@@ -149,22 +149,6 @@ def new_item_fetch_list(spark: SparkSession, tables: str) -> DataFrame:
     return fresh.select("part_no", "item_url", "maker")
 
 
-def _feed_from_spool(spark: SparkSession, tables: str, policy: str, margin_filter: bool) -> DataFrame:
-    records = spool_records(spark, tables)
-    if policy == "literal":
-        # the whole-table rule reads the records in several passes
-        records = stage(records, "spool_records")
-    return clean_catalog_rows(records, SITE_ORIGIN, SPOOL_ORDER, policy=policy, margin_filter=margin_filter)
-
-
-def rebuild_feed_offline(spark: SparkSession, tables: str) -> DataFrame:
-    return _feed_from_spool(spark, tables, "literal", True)
-
-
-def controller_compatible_feed(spark: SparkSession, tables: str) -> DataFrame:
-    return _feed_from_spool(spark, tables, "literal", False)
-
-
 # ---------------------------------------------------------------- snapshot
 
 def read_snapshot(spark: SparkSession, tables: str) -> DataFrame:
@@ -287,12 +271,21 @@ def export_feed_csv(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- full run
 
-def publish(spark: SparkSession, spool: DataFrame, root: str, origin: str = SITE_ORIGIN, single_file: bool = True) -> dict:
+def publish(
+    spark: SparkSession,
+    spool: DataFrame,
+    root: str,
+    origin: str = SITE_ORIGIN,
+    single_file: bool = True,
+    policy: str = "drop_conflicts",
+    margin_filter: bool = True,
+) -> dict:
     """Full run over decoded spool lines (shard, line_no, line).
 
     Quarantines rejected lines, writes the merged raw records as a new snapshot run,
-    cleans the snapshot as written into the feed (drop_conflicts, margin filter) and
-    exports the dated Shift-JIS CSV. Returns the paths written and the feed DataFrame."""
+    cleans the snapshot as written into the feed and exports the dated Shift-JIS CSV.
+    Nothing is written before the whole input has been read into the snapshot. Returns
+    the paths written, the feed and the barcodes still duplicated in it (expected none)."""
     rid = run_id()
     spool = stage(spool, "spool_text")
     quarantine = f"{root}/rejects/run={rid}"
@@ -301,17 +294,45 @@ def publish(spark: SparkSession, spool: DataFrame, root: str, origin: str = SITE
     snap_root = f"{root}/snapshot"
     write_snapshot_run(merged, snap_root, rid)
     snap = read_snapshot_table(spark, snap_root, with_seq=True)
-    feed = clean_catalog_rows(snap, origin, ["seq"], policy="drop_conflicts", margin_filter=True, keep=["seq"])
+    feed = clean_catalog_rows(snap, origin, ["seq"], policy=policy, margin_filter=margin_filter, keep=["seq"])
     csv_path = export_feed(feed, root, ["seq"], single_file=single_file)
-    return {"rejects": quarantine, "snapshot": snap_root, "csv": csv_path, "feed": feed.drop("seq")}
+    return {
+        "rejects": quarantine,
+        "snapshot": snap_root,
+        "csv": csv_path,
+        "feed": feed.drop("seq"),
+        "duplicates": dedup.duplicates(feed.select("jan", "seq"), "jan"),
+    }
 
 
 def publish_run(spark: SparkSession, tables: str) -> DataFrame:
     """Run `publish` over the spool table into a fresh job folder; return the feed."""
-    out = publish(spark, spool_text(spark, tables), new_job_dir(spark, "publish"))
+    return publish(spark, spool_text(spark, tables), new_job_dir(spark, "publish"))["feed"]
+
+
+def controller_compatible_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """The full run as the two-worker controller publishes it: literal duplicate rule,
+    no margin filter; snapshot and CSV are written as in `publish_run`."""
+    out = publish(
+        spark, spool_text(spark, tables), new_job_dir(spark, "controller"), policy="literal", margin_filter=False
+    )
     return out["feed"]
 
 
+def rebuild_offline(spark: SparkSession, spool: DataFrame, root: str, origin: str = SITE_ORIGIN) -> dict:
+    """Stand-alone rebuild of one merged spool: literal duplicate rule and margin filter,
+    the CSV exported in input order, and the barcodes still duplicated (expected none)."""
+    records = stage(parse_records(spool, keep=SPOOL_ORDER), "spool_records")
+    feed = clean_catalog_rows(records, origin, SPOOL_ORDER, policy="literal", margin_filter=True, keep=SPOOL_ORDER)
+    feed = stage(feed, "offline_feed")
+    csv_path = export_feed(feed, root, SPOOL_ORDER, single_file=True)
+    return {"csv": csv_path, "feed": feed.drop(*SPOOL_ORDER), "duplicates": dedup.duplicates(feed.select("jan"), "jan")}
+
+
+def rebuild_feed_offline(spark: SparkSession, tables: str) -> DataFrame:
+    return rebuild_offline(spark, spool_text(spark, tables), new_job_dir(spark, "offline"))["feed"]
+
+
 # ---------------------------------------------------------------- search buckets
 
 def _bucket_input(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,9 +10,10 @@ from tanaban.functions import urls as U
 from tanaban.operators import search as S
 from tanaban.operators.incremental import pending
 from tanaban.site import SITE_ORIGIN
-from tanaban.sources.keys import key_list, ledger_keys
+from tanaban.sources.keys import key_list, ledger_keys, write_keys
 from tanaban.sources.snapshot import read_snapshot
 from tanaban.sources.tables import read_table, table_path
+from tanaban.storage import join_path, new_job_dir, run_id, stage
 
 
 def _outcomes(spark: SparkSession, tables: str) -> DataFrame:
@@ -103,8 +104,26 @@ def discover(outcomes: DataFrame, collected: DataFrame, origin: str = SITE_ORIGI
     return fresh.select("action", "url").unionByName(probes).distinct()
 
 
+def save_discovery(outcomes: DataFrame, found: DataFrame, root: str, rid: str) -> dict:
+    """Save a discovery round: each worker's newly collected result URLs, and the maker
+    ledger (makers none of whose probes still need a split or a retry)."""
+    collected = found.where(F.col("action") == "collect").select(F.col("url").alias("entry"))
+    per_worker = _results(outcomes).select("shard", F.col("landed_url").alias("entry")).join(collected, "entry").distinct()
+    urls_path = join_path(root, "collected_urls", f"run={rid}")
+    write_keys(per_worker.select("shard", "entry"), urls_path, partition_by=["shard"])
+    acts = probe_actions(outcomes).join(outcomes.select("probe_id", "maker"), ["probe_id", "maker"])
+    open_makers = acts.where(F.col("action").isin("split", "retry")).select("maker").distinct()
+    done = outcomes.select("maker").distinct().join(open_makers, "maker", "left_anti")
+    makers_path = join_path(root, "maker_ledger", f"run={rid}")
+    write_keys(done.select(F.col("maker").alias("entry")), makers_path)
+    return {"collected_urls": urls_path, "maker_ledger": makers_path}
+
+
 def discover_searches(spark: SparkSession, tables: str) -> DataFrame:
-    return discover(_outcomes(spark, tables), _collected(spark, tables))
+    outcomes = _outcomes(spark, tables)
+    found = stage(discover(outcomes, _collected(spark, tables)), "discovery")
+    save_discovery(outcomes, found, new_job_dir(spark, "discovery"), run_id())
+    return found
 
 
 def unseen_urls(spark: SparkSession, tables: str) -> DataFrame:

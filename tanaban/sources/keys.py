@@ -39,10 +39,11 @@ def ledger_keys(ledger: DataFrame) -> DataFrame:
     )
 
 
-def write_keys(keys: DataFrame, path: str, header: bool = True) -> None:
+def write_keys(keys: DataFrame, path: str, header: bool = True, partition_by=()) -> None:
     """Save a key list or ledger as CSV (appending), written exactly as given."""
+    writer = keys.write.partitionBy(*partition_by) if partition_by else keys.write
     (
-        keys.write.mode("append")
+        writer.mode("append")
         .option("header", header)
         .option("emptyValue", "")
         .option("escape", '"')

@@ -118,7 +118,7 @@ def stage(df, job: str):
     columnar files instead of recomputing Python steps, and the written table cuts the
     lineage, so a lost executor never forces a recompute from the raw input."""
     spark = df.sparkSession
-    path = new_job_dir(spark, job)
+    path = new_job_dir(spark, f"staging/{job}")
     df.write.parquet(path)
     return spark.read.parquet(path)
 
