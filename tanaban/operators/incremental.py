@@ -42,3 +42,15 @@ def feed_changes(both: DataFrame, cols: Sequence[str], tag: str = "feed_date") -
     each with the `tag` it came from."""
     counted = both.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"), F.min(tag).alias(tag))
     return counted.where(F.col("_n") == 1).select(tag, *cols)
+
+
+def price_changes(new: DataFrame, old: DataFrame, key: str = "jan") -> DataFrame:
+    """Products present in both feeds whose list price or cost differs (nulls compare
+    equal), with the old and new values side by side."""
+    o = old.select(key, F.col("list_price").alias("old_list_price"), F.col("cost_price").alias("old_cost_price"))
+    n = new.select(key, "part_no", "maker", F.col("list_price").alias("new_list_price"), F.col("cost_price").alias("new_cost_price"))
+    both = n.join(o, key, "inner")
+    changed = ~F.col("old_list_price").eqNullSafe(F.col("new_list_price")) | ~F.col("old_cost_price").eqNullSafe(
+        F.col("new_cost_price")
+    )
+    return both.where(changed)

@@ -26,6 +26,7 @@ from tanaban.plans.catalog import clean_catalog as clean_catalog_rows
 from tanaban.plans.catalog import raw_order_columns
 from tanaban.operators.incremental import feed_added as added_rows
 from tanaban.operators.incremental import feed_changes as changed_rows
+from tanaban.operators.incremental import price_changes as changed_prices
 from tanaban.schema import FEED, RAW
 from tanaban.site import BUCKET_CAP, SITE_ORIGIN
 from tanaban.sources.feed_csv import export_feed, feed_csv_lines
@@ -263,6 +264,25 @@ def feed_changes(spark: SparkSession, tables: str) -> DataFrame:
     return changed_rows(prior, FEED)
 
 
+def price_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Products in both earlier feeds (same barcode) whose list price or cost changed."""
+    prior = _prior(spark, tables)
+    old = prior.where(F.col("feed_date") == F.lit(FEED_DATES[0]).cast("date"))
+    new = prior.where(F.col("feed_date") == F.lit(FEED_DATES[1]).cast("date"))
+    return changed_prices(new, old).select(
+        "jan", "part_no", "maker", "old_list_price", "new_list_price", "old_cost_price", "new_cost_price"
+    )
+
+
+def reject_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Quarantined spool lines per shard and reason."""
+    return (
+        reject_lines(spool_text(spark, tables))
+        .groupBy("shard", "reject_reason")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+
+
 def export_feed_csv(spark: SparkSession, tables: str) -> DataFrame:
     """The lines and Shift-JIS bytes of the latest earlier feed as a published file."""
     latest = _prior(spark, tables).where(F.col("feed_date") == F.lit(FEED_DATES[1]).cast("date"))

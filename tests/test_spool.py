@@ -64,3 +64,21 @@ def test_empty_and_odd_lines_never_fail(spark):
     df = _lines(spark, [",,,,,,,,,,", "a" * 3, ".jpg," * 20, None]).withColumn("line", F.col("line"))
     assert parse_records(df).count() == 0
     assert spool_rejects(df).count() == 4
+
+
+def test_reject_summary_matches_direct_count(spark, tables):
+    import pyarrow.parquet as pq
+
+    from tanaban.plans.records import reject_summary
+
+    counts = {}
+    for shard, raw in zip(*pq.read_table(f"{tables}/spool_lines.parquet", columns=["shard", "raw"]).to_pydict().values()):
+        t = raw.decode("cp932", "ignore").strip().split(",")
+        i = next((k for k, v in enumerate(t) if ".jpg" in v), -1)
+        reason = (
+            "short" if len(t) < 11 else "no_anchor" if i < 0 else "few_prices" if i < 7 else "short_tail" if i + 3 > len(t) - 1 else None
+        )
+        if reason:
+            counts[(shard, reason)] = counts.get((shard, reason), 0) + 1
+    got = {(r["shard"], r["reject_reason"]): r["lines"] for r in reject_summary(spark, tables).collect()}
+    assert got == counts
