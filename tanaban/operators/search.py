@@ -141,15 +141,17 @@ def next_probes(outcomes: DataFrame, is_result: Column) -> DataFrame:
 
 
 def expand_facets(outcomes: DataFrame) -> DataFrame:
-    """Children of over-full probes at band level (36 characters) or character level (48 kana)."""
+    """Children of over-full probes: at band level (a band, no character) one per part
+    character (36); at character level (a character, no kana) one per kana (48)."""
     lo, pc, kana = F.col("lo"), F.col("part_char"), F.col("kana")
-    level = probe_level(lo, pc, kana)
+    band_level = lo.isNotNull() & pc.isNull()
+    char_level = pc.isNotNull() & kana.isNull()
     args = (F.col("maker"), lo, F.col("hi"), pc, kana)
-    kids = F.when(level == "band", facet_children(*args, level="band")).when(
-        level == "character", facet_children(*args, level="character")
+    kids = F.when(band_level, facet_children(*args, level="band")).when(
+        char_level, facet_children(*args, level="character")
     )
     return (
-        outcomes.where((F.col("outcome") == "too_many") & level.isin("band", "character"))
+        outcomes.where((F.col("outcome") == "too_many") & (band_level | char_level))
         .select("probe_id", F.inline(kids))
         .drop("action")
     )

@@ -25,6 +25,7 @@ def test_next_probes(spark):
         (8, "M", 0, 50, None, None, "empty", "/r"),
         (9, "M", 0, 50, None, None, "logged_out", "/r"),
         (10, "M", 0, 50, None, None, None, "/r"),
+        (11, "M", None, None, "B", None, "too_many", "/r"),
     ]
     df = spark.createDataFrame(rows, SCHEMA)
     out = S.next_probes(df, ~F.col("landed_url").contains("search_error")).collect()
@@ -39,7 +40,9 @@ def test_next_probes(spark):
     refined = sorted(tuple(r) for r in S.refine_band(df).collect())
     assert refined == [(4, 301, 600, False), (4, 601, 1200, False), (5, 301, 311, True)]
     facets = S.expand_facets(df).collect()
-    assert len(facets) == 36 + 48
+    assert len(facets) == 36 + 48 + 48
+    assert {r["kana"] for r in facets if r["probe_id"] == 11} == set(S.KANA)
+    assert len(by[11]) == 9  # a character without a band is still a maker-level probe here
 
 
 def test_stated_pages(spark):
