@@ -314,7 +314,7 @@ def publish(
     snap_root = f"{root}/snapshot"
     write_snapshot_run(merged, snap_root, rid)
     snap = read_snapshot_table(spark, snap_root, with_seq=True)
-    feed = clean_catalog_rows(snap, origin, ["seq"], policy=policy, margin_filter=margin_filter, keep=["seq"])
+    feed = stage(clean_catalog_rows(snap, origin, ["seq"], policy=policy, margin_filter=margin_filter, keep=["seq"]), "feed")
     csv_path = export_feed(feed, root, ["seq"], single_file=single_file)
     return {
         "rejects": quarantine,

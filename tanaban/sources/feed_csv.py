@@ -63,21 +63,24 @@ def export_feed(
 ) -> str:
     """Write the feed file under `root`; returns its path.
 
-    The lines are written in `line_no` order through the text writer with CRLF ends.
+    The lines are written in `line_no` order through the text writer with CRLF ends;
+    parts are named in line order.
     With `single_file` the result is exactly `root/csv/YYYYMMDD/HHMMSSffffff.csv`
     (one task writes it); otherwise that name is a folder of ordered parts."""
     spark = feed.sparkSession
     when = when or datetime.now(timezone.utc)
     target = join_path(root, "csv", when.strftime("%Y%m%d"), when.strftime("%H%M%S%f") + ".csv")
-    lines = feed_csv_lines(feed, order, encoding).select(
-        "line_no", encode_text(F.col("line"), encoding).cast("string").alias("value")
-    )
-    ordered = lines.orderBy("line_no").select("value")
+    lines = feed_csv_lines(feed, order, encoding)
+    value = encode_text(F.col("line"), encoding).cast("string").alias("value")
     if not single_file:
-        ordered.write.mode("errorifexists").option("lineSep", "\r\n").text(target)
+        # Line numbers come from a range partitioning on `order` (header partition first)
+        # and part files are named by partition, so sorting within partitions is enough.
+        parts = lines.sortWithinPartitions("line_no").select(value)
+        parts.write.mode("errorifexists").option("lineSep", "\r\n").text(target)
         return target
+    single = lines.repartitionByRange(1, "line_no").sortWithinPartitions("line_no").select(value)
     staging = new_job_dir(spark, "feed_staging")
-    ordered.coalesce(1).write.option("lineSep", "\r\n").text(staging)
+    single.write.option("lineSep", "\r\n").text(staging)
     parts = [f for f in list_files(spark, staging) if f.rsplit("/", 1)[-1].startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")

@@ -72,3 +72,27 @@ def test_spool_bytes_round_trip(spark, tmp_path):
 
 def test_feed_columns():
     assert len(FEED) == 14 and len(RAW) == 11
+
+
+def test_export_keeps_order_across_partitions(spark, tmp_path):
+    base = _feed(spark).limit(1)
+    many = base.crossJoin(spark.range(700).withColumnRenamed("id", "k")).select(
+        ((F.col("k") * 7919) % 700).alias("seq"), *[F.col(c) for c in FEED]
+    ).repartition(5)
+    path = export_feed(many.withColumn("part_no", F.concat(F.lit("P"), F.col("seq").cast("string"))), str(tmp_path), ["seq"],
+                       when=datetime(2026, 1, 1), single_file=True)
+    lines = open(path, "rb").read().decode("shift_jis").split("\r\n")
+    assert lines[0].startswith("品番") and lines[-1] == ""
+    assert [ln.split(",")[0] for ln in lines[1:-1]] == [f"P{i}" for i in range(700)]
+
+
+def test_export_parts_concatenate_in_order(spark, tmp_path):
+    base = _feed(spark).limit(1)
+    many = base.crossJoin(spark.range(500).withColumnRenamed("id", "k")).select(
+        ((F.col("k") * 31) % 500).alias("seq"), *[F.col(c) for c in FEED]
+    ).withColumn("part_no", F.concat(F.lit("P"), F.col("seq").cast("string"))).repartition(6)
+    folder = export_feed(many, str(tmp_path), ["seq"], when=datetime(2026, 1, 2), single_file=False)
+    data = b"".join(open(f, "rb").read() for f in sorted(glob.glob(os.path.join(folder, "part-*"))))
+    lines = data.decode("shift_jis").split("\r\n")
+    assert lines[0].startswith("品番")
+    assert [ln.split(",")[0] for ln in lines[1:-1]] == [f"P{i}" for i in range(500)]
