@@ -25,9 +25,16 @@ def tokens(line) -> Column:
     return F.split(F.coalesce(c, F.lit("")), ",", -1)
 
 
-def anchor_index(toks: Column) -> Column:
-    """0-based index of the first token containing '.jpg', or -1."""
-    return F.array_position(F.transform(toks, lambda t: t.contains(ANCHOR)), True) - 1
+def anchor_index(line: Column) -> Column:
+    """0-based index of the first token containing '.jpg', or -1.
+
+    Tokens never contain commas, so that token is the one holding the first '.jpg' of the
+    line, and its index is the number of commas before it (a codegen'd string count
+    instead of a lambda over the token array)."""
+    at = F.instr(line, ANCHOR)
+    before = F.substring(line, F.lit(1), F.greatest(at - 1, F.lit(0)))
+    commas = F.length(before) - F.length(F.replace(before, F.lit(","), F.lit("")))
+    return F.when(at > 0, commas).otherwise(F.lit(-1))
 
 
 def reject_reason(toks: Column, anchor: Column) -> Column:
@@ -63,6 +70,8 @@ def repair_prices(p: Column) -> tuple[Column, Column]:
     is never among these tokens, so it can never be glued onto the cost.
     """
     n = F.size(p)
+    # two tokens (the common case) need no repair: list price, then cost
+    if_plain = (F.get(p, 0), F.get(p, 1))
     starts = F.filter(
         F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
         lambda k: (~_is_group(F.get(p, k)))
@@ -73,14 +82,19 @@ def repair_prices(p: Column) -> tuple[Column, Column]:
     list_price = F.array_join(F.slice(p, 1, j), "")
     later_groups = F.filter(p, lambda t, k: (k > j) & _is_group(t))
     cost_price = F.concat(F.get(p, j), F.array_join(later_groups, ""))
-    return list_price, cost_price
+    plain = n == 2
+    return (
+        F.when(plain, if_plain[0]).otherwise(list_price),
+        F.when(plain, if_plain[1]).otherwise(cost_price),
+    )
 
 
 def split_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add `_tok`, `_anchor` and `reject_reason` to a table of decoded lines."""
+    text = F.coalesce(F.col(line), F.lit(""))
     return (
         lines.withColumn("_tok", tokens(line))
-        .withColumn("_anchor", anchor_index(F.col("_tok")))
+        .withColumn("_anchor", anchor_index(text))
         .withColumn("reject_reason", reject_reason(F.col("_tok"), F.col("_anchor")))
     )
 
