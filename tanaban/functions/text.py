@@ -22,11 +22,16 @@ def _decode_strip(values: pd.Series, encoding: str) -> pd.Series:
     )
 
 
+# Expensive Python steps are marked non-deterministic so that Catalyst evaluates each
+# exactly once where it is written, instead of copying it into pushed-down filters.
 @pandas_udf(StringType())
-def _cp932_line(values: pd.Series) -> pd.Series:
+def _cp932_line_udf(values: pd.Series) -> pd.Series:
     return _decode_strip(values, "cp932")
 
 
+_cp932_line = _cp932_line_udf.asNondeterministic()
+
+
 def decode_line(raw: Column, encoding: str = "cp932") -> Column:
     """Decode line bytes, dropping undecodable bytes, then strip Unicode whitespace."""
     if encoding == "cp932":
@@ -36,7 +41,7 @@ def decode_line(raw: Column, encoding: str = "cp932") -> Column:
     def _decode(values: pd.Series) -> pd.Series:
         return _decode_strip(values, encoding)
 
-    return _decode(raw)
+    return _decode.asNondeterministic()(raw)
 
 
 def _encoder(encoding: str, suffix: str):
@@ -46,7 +51,7 @@ def _encoder(encoding: str, suffix: str):
             lambda s: None if s is None else (s + suffix).encode(encoding, "ignore")
         )
 
-    return _encode
+    return _encode.asNondeterministic()
 
 
 _ENCODERS: dict = {}
@@ -61,10 +66,13 @@ def encode_text(text: Column, encoding: str = "cp932", suffix: str = "") -> Colu
 
 
 @pandas_udf(StringType())
-def _nfkc(values: pd.Series) -> pd.Series:
+def _nfkc_udf(values: pd.Series) -> pd.Series:
     return values.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s))
 
 
+_nfkc = _nfkc_udf.asNondeterministic()
+
+
 def nfkc(text: Column) -> Column:
     """Unicode NFKC. Pure-ASCII text is already normal, so only other text crosses to Python."""
     needs = F.when(~text.rlike("^[\\x00-\\x7f]*$"), text)

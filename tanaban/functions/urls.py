@@ -94,10 +94,14 @@ def canonical_url(url: str) -> str:
 
 
 @pandas_udf(StringType())
-def _canonical(urls: pd.Series) -> pd.Series:
+def _canonical_udf(urls: pd.Series) -> pd.Series:
     return urls.map(lambda u: None if u is None else canonical_url(u))
 
 
+# evaluated once where written (Catalyst must not copy it into pushed-down filters)
+_canonical = _canonical_udf.asNondeterministic()
+
+
 def normalize_url(url: Column) -> Column:
     """Canonical URL, so parameter order, blank parameters and fragments do not matter."""
     return _canonical(url)

@@ -95,13 +95,15 @@ def _spool_keys(spark: SparkSession, tables: str, extra=()) -> DataFrame:
 
 
 def duplicate_jans(spark: SparkSession, tables: str) -> DataFrame:
-    return dedup.duplicates(_spool_keys(spark, tables), "jan").select(
+    # counted, then joined back: read the decoded keys from a work table in both branches
+    return dedup.duplicates(stage(_spool_keys(spark, tables), "spool_keys"), "jan").select(
         "shard", "line_no", "jan", "name", "part_no", "n"
     )
 
 
 def mark_repeats(spark: SparkSession, tables: str) -> DataFrame:
-    marked = dedup.mark_repeats(_spool_keys(spark, tables), ["jan", "name", "part_no"], SPOOL_ORDER)
+    keys = stage(_spool_keys(spark, tables), "spool_keys")
+    marked = dedup.mark_repeats(keys, ["jan", "name", "part_no"], SPOOL_ORDER)
     return marked.select("shard", "line_no", "jan", "name", "part_no", "repeat")
 
 
