@@ -152,3 +152,53 @@ def test_clean_catalog_feed(spark, tables):
                 want.add(f)
     got = {tuple(r) for r in records.clean_catalog(spark, tables).collect()}
     assert got == want
+
+
+def _text(fragment):
+    import html as H
+
+    return H.unescape(re.sub(r"<[^>]*>", "", fragment))
+
+
+def _labelled(block, labels):
+    if block is None:
+        return {f: None for _, f in labels}
+    lines = block.split("\n")
+    out = {f: None for _, f in labels}
+    for k, line in enumerate(lines[:-1]):
+        for label, field in labels:
+            if label in line:
+                out[field] = lines[k + 1]
+                break
+    return out
+
+
+def test_card_fields(spark, tables):
+    from tanaban.plans import pages
+
+    want = {}
+    for r in pq.read_table(f"{tables}/listing_pages.parquet", columns=["page_id", "html"]).to_pylist():
+        chunks = r["html"].split('<div class="bl_item-area">')[1:]
+        for pos, ch in enumerate(chunks):
+            def block(pattern):
+                m = re.search(pattern, ch, re.S)
+                return _text(m.group(1)) if m else None
+
+            info = _labelled(block(r'<dl class="el_info-list">(.*?)</dl>'), [("商品コード", "order_no"), ("品番", "part_no"), ("JANコード", "jan")])
+            data = _labelled(block(r'<dl class="bl_item-data">(.*?)</dl>'), [("定価", "list_price"), ("仕切価格", "cost_price"), ("最低出荷単位", "order_unit")])
+            stock = _labelled(block(r'<dl class="bl_stock-quantity">(.*?)</dl>'), [("在庫", "stock")])
+            title = block(r'<h2 class="el_lv02headline-ver03">(.*?)</h2>')
+            maker = name = None
+            if title is not None:
+                t = title.strip().replace("\n", "").strip()
+                if "／" in t:
+                    maker, name = t.split("／", 1)
+            img = re.search(r'<figure class="el_item-img"><img src="([^"]*)"', ch)
+            link = re.search(r'<section class="bl_item-spec">\s*<a href="([^"]*)"', ch)
+            fix = lambda v: None if v is None else v.replace(",", "")
+            want[(r["page_id"], pos)] = (
+                info["jan"], info["part_no"], name, fix(data["list_price"]), fix(data["cost_price"]), data["order_unit"],
+                stock["stock"], img and _text(img.group(1)), link and _text(link.group(1)), maker, info["order_no"],
+            )
+    got = {(r["page_id"], r["pos"]): tuple(r)[2:13] for r in pages.card_fields(spark, tables).collect()}
+    assert got == want
