@@ -35,6 +35,14 @@ def _line(cols: Sequence[Column]) -> Column:
     return F.concat_ws(",", *[csv_field(c) for c in cols])
 
 
+def _flag_words(feed: DataFrame) -> list[Column]:
+    types = dict(feed.dtypes)
+    return [
+        F.when(F.col(c), F.lit(FLAG_WORDS[c])).otherwise(F.lit("")) if types.get(c) == "boolean" else F.col(c)
+        for c in FEED
+    ]
+
+
 def feed_csv_lines(feed: DataFrame, order: Sequence[str], encoding: str = FEED_ENCODING) -> DataFrame:
     """(line_no, line, bytes): line 0 is the header, line k the k-th feed row by `order`.
 
@@ -42,13 +50,8 @@ def feed_csv_lines(feed: DataFrame, order: Sequence[str], encoding: str = FEED_E
     columns; `bytes` is the line plus CRLF in the target charset, unmappable characters
     dropped."""
     spark = feed.sparkSession
-    types = dict(feed.dtypes)
-    cols = [
-        F.when(F.col(c), F.lit(w)).otherwise(F.lit("")) if types.get(c) == "boolean" else F.col(c)
-        for c, w in ((c, FLAG_WORDS.get(c)) for c in FEED)
-    ]
     ranked = with_position(feed.select(*order, *FEED), list(order), "_pos")
-    body = ranked.select((F.col("_pos") + 1).alias("line_no"), _line(cols).alias("line"))
+    body = ranked.select((F.col("_pos") + 1).alias("line_no"), _line(_flag_words(ranked)).alias("line"))
     header = spark.createDataFrame([(0, ",".join(FEED_HEADERS))], "line_no long, line string")
     return header.unionByName(body).withColumn("bytes", encode_text(F.col("line"), encoding, "\r\n"))
 
@@ -70,15 +73,17 @@ def export_feed(
     spark = feed.sparkSession
     when = when or datetime.now(timezone.utc)
     target = join_path(root, "csv", when.strftime("%Y%m%d"), when.strftime("%H%M%S%f") + ".csv")
-    lines = feed_csv_lines(feed, order, encoding)
+    # The header sorts first (_k = 0), rows follow in `order`; writing needs no line numbers.
+    body = feed.select(F.lit(1).alias("_k"), *order, _line(_flag_words(feed)).alias("line"))
+    header = feed.sparkSession.createDataFrame([(0, ",".join(FEED_HEADERS))], "_k int, line string")
+    lines = body.unionByName(header, allowMissingColumns=True)
+    keys = ["_k", *order]
     value = encode_text(F.col("line"), encoding).cast("string").alias("value")
     if not single_file:
-        # Line numbers come from a range partitioning on `order` (header partition first)
-        # and part files are named by partition, so sorting within partitions is enough.
-        parts = lines.sortWithinPartitions("line_no").select(value)
-        parts.write.mode("errorifexists").option("lineSep", "\r\n").text(target)
+        # a global sort: range partitions in key order, and parts are named by partition
+        lines.orderBy(*keys).select(value).write.mode("errorifexists").option("lineSep", "\r\n").text(target)
         return target
-    single = lines.repartitionByRange(1, "line_no").sortWithinPartitions("line_no").select(value)
+    single = lines.repartitionByRange(1, *keys).sortWithinPartitions(*keys).select(value)
     staging = new_job_dir(spark, "feed_staging")
     single.write.option("lineSep", "\r\n").text(staging)
     parts = [f for f in list_files(spark, staging) if f.rsplit("/", 1)[-1].startswith("part-")]
