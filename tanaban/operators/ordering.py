@@ -8,7 +8,8 @@ count rows within the partition), and a small table of per-partition counts, one
 number of partitions times the groups a partition spans, so joining it back is cheap.
 
 The sort key must be unique (add tie-breaking columns) so that the numbering does not
-depend on shuffle fetch order.
+depend on shuffle fetch order. The range-partitioned rows are written once as a work
+table, so the upstream plan runs once and the numbering survives executor loss.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tanaban.storage import stage
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -32,11 +35,14 @@ def with_position(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*groups, *order]
-    ranged = (
+    # Written once: the counts and the numbering below then read the same rows, and the
+    # (partition, local index) pairs are data, not something recomputed per branch.
+    ranged = stage(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
+        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))),
+        "positions",
     )
     gcols = list(groups)
     counts = ranged.groupBy("_pid", *gcols).agg(
