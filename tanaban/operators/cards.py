@@ -94,11 +94,22 @@ def _card_row(pos: int, card, with_text: bool) -> dict:
     }
 
 
+# Pages parsed per output chunk: bounds the Python memory of a task whatever the Arrow
+# batch size and page size are.
+PAGES_PER_CHUNK = 256
+
+
+def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for start in range(0, len(pdf), PAGES_PER_CHUNK):
+            yield pdf.iloc[start : start + PAGES_PER_CHUNK]
+
+
 def _page_cards(carry: Sequence[str], with_text: bool):
     names = [f.name for f in CARD_FIELDS]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in _chunks(batches):
             rows = []
             for rec in pdf.itertuples(index=False):
                 base = {c: getattr(rec, c) for c in ("page_id", *carry)}
@@ -135,7 +146,7 @@ PAGE_FIELDS = [
 
 
 def _page_facts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
+    for pdf in _chunks(batches):
         rows = []
         for page_id, html in zip(pdf["page_id"], pdf["html"]):
             if html is None:
@@ -157,7 +168,7 @@ def page_facts(pages: DataFrame) -> DataFrame:
 
 
 def _suggestions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
+    for pdf in _chunks(batches):
         rows = []
         for page_id, html in zip(pdf["page_id"], pdf["html"]):
             if html is None or SUGGESTION_CLASS not in html:
