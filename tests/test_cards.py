@@ -3,6 +3,7 @@
 from tanaban.operators import cards as K
 from tanaban.plans.pages import extract
 
+# A listing-page card made up for the tests, in the site's layout.
 CARD = """<div class="bl_item-area">
 <figure class="el_item-img"><img src="{img}"></figure>
 <section class="bl_item-spec">

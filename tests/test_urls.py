@@ -27,6 +27,7 @@ def _textbook(url):
 
 
 def test_canonical_agrees_with_urllib_and_ignores_order():
+    # random URLs made up for the test, with blank, repeated and malformed parameters
     rnd = random.Random(3)
     keys = ["maker_name", "page", "a", "b+c", "%E3%81%82", "k"]
     vals = ["星橋", "1", "", "x y", "%2541", "%", "a+b", "%E3%81"]
