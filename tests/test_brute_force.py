@@ -26,6 +26,16 @@ def parse_line(line):
     return (t[0], t[1], t[2], lp, cp, t[i - 2], t[i - 1], t[i], t[i + 1], t[i + 2], t[i + 3], len(p) > 2)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_dir):
+    import os
+
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 @pytest.fixture(scope="module")
 def spool(tables):
     d = pq.read_table(f"{tables}/spool_lines.parquet").to_pydict()
