@@ -212,3 +212,88 @@ def test_card_fields(spark, tables):
             )
     got = {(r["page_id"], r["pos"]): tuple(r)[2:13] for r in pages.card_fields(spark, tables).collect()}
     assert got == want
+
+
+BANDS = [(0, 50), (51, 100), (101, 300), (301, 1200), (1201, 6000), (6001, 36000), (36001, 252000),
+         (252001, 2016000), (2016001, 10000000)]
+CHARS = [chr(c) for c in range(ord("A"), ord("Z") + 1)] + [str(d) for d in range(10)]
+
+
+def _actions(r):
+    from tanaban.operators.search import KANA
+
+    own = (r["maker"], r["lo"], r["hi"], r["part_char"], r["kana"])
+    url = r["landed_url"]
+    result = "search_error" not in url and "tryangle/search_detail" not in url
+    o = r["outcome"]
+    if o == "ok":
+        return [("collect" if result else "error", *own)]
+    if o == "empty":
+        return [("none", *own)]
+    if o != "too_many":
+        return [("retry", *own)]
+    m, lo, hi, pc, kana = own
+    if lo is None:
+        return [("split", m, a, b, pc, kana) for a, b in BANDS]
+    if pc is None:
+        return [("split", m, lo, hi, c, kana) for c in CHARS]
+    if kana is None:
+        return [("split", m, lo, hi, pc, k) for k in KANA]
+    if hi is None or hi - lo <= 10:
+        return [("overflow", *own)]
+    h = max(hi // 2, lo + 10)
+    return [("split", m, lo, h, pc, kana), ("split", m, h + 1, hi, pc, kana)]
+
+
+def test_next_probes_and_discovery(spark, tables):
+    from collections import Counter
+
+    from tanaban.functions.urls import canonical_url
+    from tanaban.plans import search
+
+    outcomes = pq.read_table(f"{tables}/search_outcomes.parquet").to_pylist()
+    want = Counter((r["probe_id"], *a) for r in outcomes for a in _actions(r))
+    got = Counter(tuple(r) for r in search.next_probes(spark, tables).collect())
+    assert got == want
+
+    ledger = pq.read_table(f"{tables}/ledger_entries.parquet").to_pylist()
+    collected = {canonical_url(e["entry"]) for e in ledger if e["kind"] == "url" and e["entry"] is not None}
+    base = "https://shop.example/tryangle/productsearch/filtering_search?"
+
+    def url(m, lo, hi, pc, k):
+        s = lambda v: "" if v is None else str(v)
+        if lo is None:
+            return f"{base}maker_name={s(m)}"
+        if pc is None:
+            return f"{base}maker_name={s(m)}&base_price_over={s(lo)}&base_price_under={s(hi)}"
+        if k is None:
+            return f"{base}maker_name={s(m)}&part_number={s(pc)}&base_price_over={s(lo)}&base_price_under={s(hi)}"
+        return (f"{base}part_number={s(pc)}&maker_name={s(m)}&haiban=1&base_price_over={s(lo)}&base_price_under={s(hi)}"
+                f"&keyword={s(k)}&keyword_pattern=2")
+
+    disc = set()
+    for r in outcomes:
+        for a in _actions(r):
+            if a[0] == "collect" and canonical_url(r["landed_url"]) not in collected:
+                disc.add(("collect", r["landed_url"]))
+            if a[0] == "split":
+                disc.add(("probe", url(*a[1:])))
+    got = [tuple(r) for r in search.discover_searches(spark, tables).collect()]
+    assert len(got) == len(set(got)) and set(got) == disc
+
+
+def test_capped_buckets_real(spark, tables, spool):
+    from tests.test_buckets import brute_force
+
+    prices = {}
+    for k, v in spool.items():
+        s = v[3].replace("\n", "　").replace("\r", "").replace(",", "")
+        if s in ("", "0", " ", "　", "ー", "-", "－") or "OPEN" in s:
+            prices[k] = 999999
+        else:
+            m = re.search(r"[0-9]+", s)
+            prices[k] = int(m.group(0)) if m else None
+    products = [(k, v[9], v[1], v[2], prices[k]) for k, v in spool.items()]
+    want = brute_force(products, 500)
+    got = {(r["shard"], r["line_no"]): tuple(r)[2:] for r in records.capped_buckets(spark, tables).collect()}
+    assert got == want
