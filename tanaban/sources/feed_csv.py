@@ -50,7 +50,8 @@ def feed_csv_lines(feed: DataFrame, order: Sequence[str], encoding: str = FEED_E
     columns; `bytes` is the line plus CRLF in the target charset, unmappable characters
     dropped."""
     spark = feed.sparkSession
-    ranked = with_position(feed.select(*order, *FEED), list(order), "_pos")
+    cols = list(dict.fromkeys([*order, *FEED]))
+    ranked = with_position(feed.select(*cols), list(order), "_pos")
     body = ranked.select((F.col("_pos") + 1).alias("line_no"), _line(_flag_words(ranked)).alias("line"))
     header = spark.createDataFrame([(0, ",".join(FEED_HEADERS))], "line_no long, line string")
     return header.unionByName(body).withColumn("bytes", encode_text(F.col("line"), encoding, "\r\n"))

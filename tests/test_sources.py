@@ -96,3 +96,8 @@ def test_export_parts_concatenate_in_order(spark, tmp_path):
     lines = data.decode("shift_jis").split("\r\n")
     assert lines[0].startswith("品番")
     assert [ln.split(",")[0] for ln in lines[1:-1]] == [f"P{i}" for i in range(500)]
+
+
+def test_csv_lines_ordered_by_feed_columns(spark):
+    lines = [r["line"] for r in feed_csv_lines(_feed(spark).drop("seq"), ["part_no", "jan"]).orderBy("line_no").collect()]
+    assert [ln.split(",")[0] for ln in lines] == ["品番", "P-1", "P-2"]
