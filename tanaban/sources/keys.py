@@ -11,15 +11,35 @@ def key_list(df: DataFrame, column: str, name: str = "maker") -> DataFrame:
     return df.select(F.col(column).alias(name)).where(F.coalesce(F.col(name), F.lit("")) != "")
 
 
+def first_csv_field(line) -> "F.Column":
+    """The first field of a CSV line: a quoted field (quotes doubled inside) or the text
+    up to the first comma."""
+    raw = F.regexp_extract(line, '^("(?:[^"]|"")*"|[^,]*)', 1)
+    quoted = raw.startswith('"')
+    inner = F.substring(raw, F.lit(2), F.greatest(F.length(raw) - 2, F.lit(0)))
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(raw)
+
+
 def read_key_list(
-    spark: SparkSession, path: str, name: str = "maker", fmt: str = "parquet", encoding: str = "UTF-8"
+    spark: SparkSession, path: str, name: str = "maker", fmt: str = "parquet", encoding: str = "cp932"
 ) -> DataFrame:
-    """The first column of a key list (Parquet, or CSV with a header)."""
-    if fmt == "csv":
-        df = spark.read.option("header", True).option("encoding", encoding).csv(path)
-    else:
+    """The first column of a key list: a Parquet table, or CSV files with a header line in
+    any Python codec (cp932 by default; Spark's CSV reader refuses legacy charsets)."""
+    if fmt != "csv":
         df = spark.read.parquet(path)
-    return key_list(df, df.columns[0], name)
+        return key_list(df, df.columns[0], name)
+    from tanaban.functions.text import decode_line
+    from tanaban.operators.ordering import with_position
+
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").cast("binary").alias("_raw"),
+    )
+    numbered = with_position(lines, ["_block", "_row"], "_line", groups=["_file"])
+    body = numbered.where(F.col("_line") > 0).select(decode_line(F.col("_raw"), encoding).alias("_text"))
+    return key_list(body.select(first_csv_field(F.col("_text")).alias("_key")), "_key", name)
 
 
 def read_ledger_csv(spark: SparkSession, path: str, name: str = "entry") -> DataFrame:

@@ -77,3 +77,18 @@ def write_spool(
         .text(out)
     )
     return out
+
+
+def load_records(spark: SparkSession, path: str | None = None, encoding: str = SPOOL_ENCODING) -> DataFrame:
+    """Records from wherever a run keeps them: no path gives an empty table with the raw
+    schema; a `.csv` path is a key list (its first column); anything else is spool files,
+    parsed into (shard, line_no, eleven raw fields, repaired)."""
+    from tanaban.operators.spool import parse_records
+    from tanaban.schema import RAW_SCHEMA
+    from tanaban.sources.keys import read_key_list
+
+    if path is None:
+        return spark.createDataFrame([], RAW_SCHEMA)
+    if path.endswith(".csv"):
+        return read_key_list(spark, path, name="key", fmt="csv", encoding=encoding)
+    return parse_records(decode_spool(read_spool_files(spark, path), encoding=encoding), keep=["shard", "line_no"])

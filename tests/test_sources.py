@@ -101,3 +101,26 @@ def test_export_parts_concatenate_in_order(spark, tmp_path):
 def test_csv_lines_ordered_by_feed_columns(spark):
     lines = [r["line"] for r in feed_csv_lines(_feed(spark).drop("seq"), ["part_no", "jan"]).orderBy("line_no").collect()]
     assert [ln.split(",")[0] for ln in lines] == ["品番", "P-1", "P-2"]
+
+
+def test_load_records_and_pages(spark, tmp_path):
+    from tanaban.sources.pages import read_pages
+    from tanaban.sources.spool import load_records
+
+    assert load_records(spark).columns == RAW and load_records(spark).count() == 0
+    # a made-up spool file of one worker, and a made-up key list
+    spool_dir = tmp_path / "spool"
+    spool_dir.mkdir()
+    (spool_dir / "output_1.txt").write_bytes(
+        "JAN,品番\n49,P,名前,1,200,800,1,5,/i.jpg,/u,M,C\n".encode("cp932")
+    )
+    recs = load_records(spark, str(spool_dir)).collect()
+    assert [(r["shard"], r["line_no"], r["list_price"], r["cost_price"]) for r in recs] == [(1, 1, "1200", "800")]
+    keys = tmp_path / "makers.csv"
+    keys.write_bytes('name\n山本,x\n\n"B,""b"""\n'.encode("cp932"))
+    assert sorted(r[0] for r in load_records(spark, str(keys)).collect()) == ['B,"b"', "山本"]
+    pages_dir = tmp_path / "pages"
+    pages_dir.mkdir()
+    (pages_dir / "p1.html").write_text('<div class="bl_item-area">x</div>', encoding="utf-8")
+    pages = read_pages(spark, str(pages_dir), fmt="html").collect()
+    assert len(pages) == 1 and pages[0]["html"].startswith("<div") and pages[0]["url"].endswith("p1.html")
