@@ -7,7 +7,9 @@ with the reason instead of failing the stream.
 
 `first_seen` keeps only the first card of each raw barcode across the whole stream. Its
 state is a Parquet table of barcodes seen per batch; a batch is compared only with the
-state of earlier batches, so replaying a batch after a crash gives the same rows.
+state of earlier batches, so replaying a batch after a crash gives the same rows. Every
+`COMPACT_EVERY` batches the state is also written compacted (`upto=<id>`), so a batch
+reads the latest complete compaction plus the few batch folders after it.
 """
 
 from __future__ import annotations
@@ -19,10 +21,11 @@ from tanaban.operators import cards as K
 from tanaban.operators.dedup import first_per_key
 from tanaban.operators.incremental import not_in
 from tanaban.schema import RAW
-from tanaban.storage import join_path, stream_source_path
+from tanaban.storage import exists, join_path, list_dirs, stream_source_path
 from tanaban.streaming.sinks import read_batches, run_available, write_batch
 
 PAGE_ORDER = ["page_id", "pos"]
+COMPACT_EVERY = 50
 
 
 def ingest_pages(
@@ -74,12 +77,27 @@ def first_seen(
     out_root: str,
     jan: str = "jan",
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> str:
     """Drain arriving record files (page_id, pos, raw fields) and append only the first
     row of each raw barcode ever seen (lowest (page_id, pos) within a batch); rows with
     a null barcode always pass. Returns the output folder."""
     out = join_path(out_root, "first_seen")
     state = join_path(out_root, "seen_jans")
+    compacted = join_path(out_root, "seen_jans_compact")
+
+    def seen_before(batch_id: int) -> DataFrame | None:
+        done = [
+            int(d.split("=", 1)[1])
+            for d in list_dirs(spark, compacted)
+            if d.startswith("upto=") and exists(spark, join_path(compacted, d, "_SUCCESS"))
+        ]
+        upto = max((m for m in done if m < batch_id), default=None)
+        newer = read_batches(spark, state, before=batch_id, after=upto)
+        if upto is None:
+            return newer
+        base = spark.read.parquet(join_path(compacted, f"upto={upto}"))
+        return base if newer is None else base.unionByName(newer)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -88,13 +106,18 @@ def first_seen(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.where(F.col(jan).isNotNull())
         firsts = first_per_key(keyed, [jan], PAGE_ORDER)
-        seen = read_batches(spark, state, before=batch_id)
+        seen = seen_before(batch_id)
         if seen is not None:
             firsts = not_in(firsts, seen, jan)
         firsts = firsts.persist()
         try:
             write_batch(firsts.unionByName(batch.where(F.col(jan).isNull())), out, batch_id)
             write_batch(firsts.select(jan), state, batch_id)
+            if batch_id > 0 and batch_id % compact_every == 0:
+                current = read_batches(spark, state, before=batch_id + 1, after=batch_id - 1)
+                prior = seen_before(batch_id)
+                merged = current if prior is None else prior.unionByName(current)
+                merged.select(jan).distinct().write.mode("overwrite").parquet(join_path(compacted, f"upto={batch_id}"))
         finally:
             firsts.unpersist()
 

@@ -52,8 +52,16 @@ def test_pages_restart(spark, tables, tmp_path):
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
-    rec_schema = read_batches(spark, res["records"]).schema
-    first = read_batches(spark, first_seen(spark, res["records"], rec_schema, out))
+    # first-seen over record files arriving in page order, in several batches
+    recs = read_batches(spark, res["records"])
+    stage2, src2 = str(tmp_path / "stage2"), str(tmp_path / "src2")
+    os.makedirs(src2)
+    _split(recs, stage2, 3, "page_id")
+    _arrive(src2, stage2, ["part0"])
+    first_seen(spark, src2, recs.schema, out, compact_every=1)
+    _arrive(src2, stage2, ["part1", "part2"])
+    first = read_batches(spark, first_seen(spark, src2, recs.schema, out, max_files_per_trigger=1, compact_every=1))
+    assert len([d for d in os.listdir(os.path.join(out, "seen_jans_compact")) if d.startswith("upto=")]) >= 2
     assert first.count() == first.select("jan").distinct().count()
     w = want.groupBy("jan").agg(F.min(F.struct("page_id", "pos")).alias("f")).select("f.page_id", "f.pos")
     assert first.select("page_id", "pos").exceptAll(w).count() == 0 and w.exceptAll(first.select("page_id", "pos")).count() == 0
