@@ -133,7 +133,7 @@ def explode_cards(pages: DataFrame, carry: Sequence[str] = (), with_text: bool =
 
     A page that fails to parse gives one row with null pos and `parse_error` set.
     `carry` names page columns to repeat on every card row."""
-    src = spread(pages.select("page_id", *carry, "html"))
+    src = spread(pages.select("page_id", *carry, "html"), "page_id")
     schema = StructType([src.schema["page_id"], *[src.schema[c] for c in carry], *CARD_FIELDS])
     return src.mapInPandas(_page_cards(list(carry), with_text), schema)
 
@@ -163,7 +163,7 @@ def _page_facts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def page_facts(pages: DataFrame) -> DataFrame:
     """Per page: hit-count text, the first notice line and the whole text content."""
-    src = spread(pages.select("page_id", "html"))
+    src = spread(pages.select("page_id", "html"), "page_id")
     return src.mapInPandas(_page_facts, StructType([src.schema["page_id"], *PAGE_FIELDS]))
 
 
@@ -180,7 +180,7 @@ def _suggestions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def suggested_makers(pages: DataFrame) -> DataFrame:
     """One row per suggestion-list element: page_id, pos, its text (untrimmed)."""
-    src = spread(pages.select("page_id", "html"))
+    src = spread(pages.select("page_id", "html"), "page_id")
     schema = StructType([src.schema["page_id"], StructField("pos", IntegerType()), StructField("maker", StringType())])
     return src.mapInPandas(_suggestions, schema)
 

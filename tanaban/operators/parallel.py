@@ -12,10 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Redistribute a table held in fewer splits than there are cores.
+
+    With `keys` (a unique, cheap key such as page_id) rows are hash-partitioned on them;
+    without, round-robin, which Spark makes deterministic by sorting whole rows first, so
+    keys are preferred for wide rows such as HTML pages."""
     if df.isStreaming:
         return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return df.repartition(target, *keys) if keys else df.repartition(target)
     return df

@@ -37,7 +37,7 @@ def clean_catalog(
     """Raw records (the eleven text fields plus the `order` columns) to feed rows.
 
     `keep` names order columns to return beside the feed columns (for export order)."""
-    records = clean_records(drop_missing_jan(spread(raw)), origin, keep=list(order))
+    records = clean_records(drop_missing_jan(spread(raw, *order)), origin, keep=list(order))
     resolved = resolve_jans(records, policy=policy, order=list(order))
     if margin_filter:
         resolved = keep_positive_margin(resolved)

@@ -24,7 +24,8 @@ SPOOL_ENCODING = "cp932"
 def decode_spool(lines: DataFrame, raw: str = "raw", encoding: str = SPOOL_ENCODING) -> DataFrame:
     """Replace the byte column `raw` by the decoded, whitespace-stripped `line`."""
     cols = [c for c in lines.columns if c != raw]
-    return spread(lines).select(*cols, decode_line(F.col(raw), encoding).alias("line"))
+    keys = [c for c in ("shard", "line_no") if c in cols]
+    return spread(lines, *keys).select(*cols, decode_line(F.col(raw), encoding).alias("line"))
 
 
 def read_spool_files(spark: SparkSession, path: str, shard_pattern: str = r"output_(\d+)") -> DataFrame:
