@@ -27,23 +27,29 @@ def is_result_url(url: Column) -> Column:
     return ok
 
 
-def with_page(url: Column, page: Column) -> Column:
-    """Point a search URL at result page `page`.
+def page_url_parts(url: Column) -> Column:
+    """struct(head, tail) such that head + 'page=<n>&' + tail is the URL of page n.
 
     Removes an existing `page=` parameter (key exactly 'page', after '?' or '&') through
-    its '&', then inserts `page=<n>&` right after 'filtering_search?'. Null when the URL
-    has no 'filtering_search?'."""
+    its '&', and splits right after 'filtering_search?'. Null when the URL has no
+    'filtering_search?'."""
     stripped = F.regexp_replace(url, "(?<=[?&])page=[^&]*(&|$)", "")
     at = F.instr(stripped, SEARCH_MARKER)
     cut = at + len(SEARCH_MARKER) - 1
-    inserted = F.concat(
-        F.substring(stripped, F.lit(1), cut),
-        F.lit("page="),
-        page.cast("string"),
-        F.lit("&"),
-        F.substr(stripped, cut + 1),
+    return F.when(
+        at > 0,
+        F.struct(F.substring(stripped, F.lit(1), cut).alias("head"), F.substr(stripped, cut + 1).alias("tail")),
     )
-    return F.when(at > 0, inserted)
+
+
+def page_url(parts: Column, page: Column) -> Column:
+    """The URL of result page `page` from `page_url_parts`."""
+    return F.concat(parts["head"], F.lit("page="), page.cast("string"), F.lit("&"), parts["tail"])
+
+
+def with_page(url: Column, page: Column) -> Column:
+    """Point a search URL at result page `page` (null without 'filtering_search?')."""
+    return page_url(page_url_parts(url), page)
 
 
 def search_url(origin: str, maker: Column, lo: Column, hi: Column, part_char: Column, kana: Column) -> Column:

@@ -51,10 +51,12 @@ def normalize_url(spark: SparkSession, tables: str) -> DataFrame:
 
 def expand_pages(spark: SparkSession, tables: str) -> DataFrame:
     r = _results(_outcomes(spark, tables)).withColumn("_pages", S.stated_pages(F.col("hit_text")))
-    pages = r.where(F.col("_pages") >= 1).select(
-        "probe_id", "landed_url", F.explode(F.sequence(F.lit(1), F.col("_pages"))).alias("page")
+    # the URL is rewritten once per probe; each page only fills in its number
+    per_probe = r.where(F.col("_pages") >= 1).select(
+        "probe_id", "_pages", U.page_url_parts(F.col("landed_url")).alias("_parts")
     )
-    return pages.select("probe_id", "page", U.with_page(F.col("landed_url"), F.col("page")).alias("url"))
+    pages = per_probe.select("probe_id", "_parts", F.explode(F.sequence(F.lit(1), F.col("_pages"))).alias("page"))
+    return pages.select("probe_id", "page", U.page_url(F.col("_parts"), F.col("page")).alias("url"))
 
 
 def expand_facets(spark: SparkSession, tables: str) -> DataFrame:
