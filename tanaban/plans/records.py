@@ -285,6 +285,33 @@ def reject_summary(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def maker_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Per maker: accepted spool records and their distinct barcodes, snapshot rows and
+    their distinct barcodes, and rows in the latest earlier feed.
+
+    One aggregation over the three sources tagged and unioned (no joins); barcodes are
+    compared in normalised form."""
+    jan = C.normalize_jan(C.clean_text("jan"))
+    spool = spool_records(spark, tables).select("maker", jan.alias("jan"), F.lit("spool").alias("src"))
+    snap = _snapshot(spark, tables).select("maker", jan.alias("jan"), F.lit("snapshot").alias("src"))
+    feed = (
+        _prior(spark, tables)
+        .where(F.col("feed_date") == F.lit(FEED_DATES[1]).cast("date"))
+        .select("maker", "jan", F.lit("feed").alias("src"))
+    )
+    tagged = spool.unionByName(snap).unionByName(feed)
+
+    def rows(src):
+        return F.count(F.when(F.col("src") == src, F.lit(1))).alias(f"{src}_rows")
+
+    def jans(src):
+        return F.count_distinct(F.when(F.col("src") == src, F.col("jan"))).alias(f"{src}_jans")
+
+    return tagged.groupBy("maker").agg(
+        rows("spool"), jans("spool"), rows("snapshot"), jans("snapshot"), rows("feed")
+    )
+
+
 def export_feed_csv(spark: SparkSession, tables: str) -> DataFrame:
     """The lines and Shift-JIS bytes of the latest earlier feed as a published file."""
     latest = _prior(spark, tables).where(F.col("feed_date") == F.lit(FEED_DATES[1]).cast("date"))

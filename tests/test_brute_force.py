@@ -297,3 +297,32 @@ def test_capped_buckets_real(spark, tables, spool):
     want = brute_force(products, 500)
     got = {(r["shard"], r["line_no"]): tuple(r)[2:] for r in records.capped_buckets(spark, tables).collect()}
     assert got == want
+
+
+def test_maker_coverage(spark, tables, spool):
+    def norm(j):
+        j = (j or "").replace("\n", "　").replace("\r", "")
+        m = re.search(r"[0-9]+", j.replace(" ", "").replace("　", ""))
+        d = m.group(0) if m else ""
+        return d if len(d) >= 13 else d.rjust(13, "0")
+
+    want = {}
+
+    def add(maker, key, jan=None):
+        w = want.setdefault(maker, {"spool_rows": 0, "spool_jans": set(), "snapshot_rows": 0, "snapshot_jans": set(), "feed_rows": 0})
+        w[key + "_rows"] += 1
+        if jan is not None and key + "_jans" in w:
+            w[key + "_jans"].add(jan)
+
+    for v in spool.values():
+        add(v[9], "spool", norm(v[0]))
+    for r in pq.read_table(f"{tables}/snapshot_items.parquet").to_pylist():
+        add(r["maker"], "snapshot", norm(r["jan"]))
+    import datetime
+
+    for r in pq.read_table(f"{tables}/prior_feed.parquet").to_pylist():
+        if r["feed_date"] == datetime.date(2026, 10, 31):
+            add(r["maker"], "feed")
+    want = {m: (w["spool_rows"], len(w["spool_jans"]), w["snapshot_rows"], len(w["snapshot_jans"]), w["feed_rows"]) for m, w in want.items()}
+    got = {r["maker"]: tuple(r)[1:] for r in records.maker_coverage(spark, tables).collect()}
+    assert got == want
