@@ -16,21 +16,25 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for job files: the session's checkpoint folder.
-
-    If the session names none, a folder beside the SQL warehouse is set as the
-    checkpoint folder of this session."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-        root = warehouse.rstrip("/") + "-checkpoints"
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    """The shared folder for job files: the session's `spark.checkpoint.dir`.
+
+    If the session names none, a folder beside the SQL warehouse is used and registered as
+    the context's checkpoint folder (the setting itself cannot change at runtime)."""
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key not in _ROOTS:
+        root = spark.conf.get(CHECKPOINT_CONF, None)
+        if not root:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
+            root = warehouse.rstrip("/") + "-checkpoints"
+        if not sc._jsc.sc().getCheckpointDir().isDefined():
+            sc.setCheckpointDir(root)
+        _ROOTS[key] = root.rstrip("/")
+    return _ROOTS[key]
 
 
 def run_id(now: datetime | None = None) -> str:
