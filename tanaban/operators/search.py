@@ -10,7 +10,6 @@ are generated with native array expressions and `explode`, no Python per row.
 from __future__ import annotations
 
 import string
-import unicodedata
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,12 +35,9 @@ PRICE_BANDS = price_band_bounds()
 # Part-number facets: upper-case ASCII letters, then digits.
 PART_CHARACTERS = list(string.ascii_uppercase + string.digits)
 
-# Kana keyword facets: hiragana from あ to ん without small or voiced forms.
-KANA = [
-    chr(c)
-    for c in range(ord("あ"), ord("ん") + 1)
-    if "SMALL" not in unicodedata.name(chr(c)) and not unicodedata.decomposition(chr(c))
-]
+# Kana keyword facets: hiragana from あ to ん without small or voiced forms, and without
+# the archaic ゐ and ゑ, which the site's keyword search is not probed with.
+KANA = list("あいうえおかきくけこさしすせそたちつてとなにぬねのはひふへほまみむめもやゆよらりるれろわをん")
 
 
 def band_of(price: Column, bands=PRICE_BANDS) -> tuple[Column, Column]:
@@ -142,7 +138,7 @@ def next_probes(outcomes: DataFrame, is_result: Column) -> DataFrame:
 
 def expand_facets(outcomes: DataFrame) -> DataFrame:
     """Children of over-full probes: at band level (a band, no character) one per part
-    character (36); at character level (a character, no kana) one per kana (48)."""
+    character (36); at character level (a character, no kana) one per kana (46)."""
     lo, pc, kana = F.col("lo"), F.col("part_char"), F.col("kana")
     band_level = lo.isNotNull() & pc.isNull()
     char_level = pc.isNotNull() & kana.isNull()

@@ -9,8 +9,8 @@ SCHEMA = "probe_id long, maker string, lo long, hi long, part_char string, kana
 
 def test_bands_and_facets():
     assert [hi for _, hi in S.PRICE_BANDS] == [50, 100, 300, 1200, 6000, 36000, 252000, 2016000, 10000000]
-    assert len(S.PART_CHARACTERS) == 36 and len(S.KANA) == 48
-    assert S.KANA[:5] == list("あいうえお") and "が" not in S.KANA and "っ" not in S.KANA
+    assert len(S.PART_CHARACTERS) == 36 and len(S.KANA) == 46 and len(set(S.KANA)) == 46
+    assert S.KANA[:5] == list("あいうえお") and not {"が", "っ", "ゐ", "ゑ"} & set(S.KANA)
 
 
 def test_next_probes(spark):
@@ -33,14 +33,14 @@ def test_next_probes(spark):
     for r in out:
         by.setdefault(r["probe_id"], []).append(r)
     assert len(by[1]) == 9 and {r["action"] for r in by[1]} == {"split"}
-    assert len(by[2]) == 36 and len(by[3]) == 48
+    assert len(by[2]) == 36 and len(by[3]) == 46
     assert sorted((r["lo"], r["hi"]) for r in by[4]) == [(301, 600), (601, 1200)]
     assert [r["action"] for r in by[5]] == ["overflow"]
     assert [by[i][0]["action"] for i in (6, 7, 8, 9, 10)] == ["error", "collect", "none", "retry", "retry"]
     refined = sorted(tuple(r) for r in S.refine_band(df).collect())
     assert refined == [(4, 301, 600, False), (4, 601, 1200, False), (5, 301, 311, True)]
     facets = S.expand_facets(df).collect()
-    assert len(facets) == 36 + 48 + 48
+    assert len(facets) == 36 + 46 + 46
     assert {r["kana"] for r in facets if r["probe_id"] == 11} == set(S.KANA)
     assert len(by[11]) == 9  # a character without a band is still a maker-level probe here
 
