@@ -325,14 +325,15 @@ def publish(
     spool: DataFrame,
     root: str,
     origin: str = SITE_ORIGIN,
-    single_file: bool = True,
+    single_file: bool = False,
     policy: str = "drop_conflicts",
     margin_filter: bool = True,
 ) -> dict:
     """Full run over decoded spool lines (shard, line_no, line).
 
     Quarantines rejected lines, writes the merged raw records as a new snapshot run,
-    cleans the snapshot as written into the feed and exports the dated Shift-JIS CSV.
+    cleans the snapshot as written into the feed and exports the dated Shift-JIS CSV (as
+    ordered parts under that name; `single_file=True` writes one file from one task).
     Nothing is written before the whole input has been read into the snapshot. Returns
     the paths written, the feed and the barcodes still duplicated in it (expected none)."""
     rid = run_id()
@@ -368,13 +369,15 @@ def controller_compatible_feed(spark: SparkSession, tables: str) -> DataFrame:
     return out["feed"]
 
 
-def rebuild_offline(spark: SparkSession, spool: DataFrame, root: str, origin: str = SITE_ORIGIN) -> dict:
+def rebuild_offline(
+    spark: SparkSession, spool: DataFrame, root: str, origin: str = SITE_ORIGIN, single_file: bool = False
+) -> dict:
     """Stand-alone rebuild of one merged spool: literal duplicate rule and margin filter,
     the CSV exported in input order, and the barcodes still duplicated (expected none)."""
     records = stage(parse_records(spool, keep=SPOOL_ORDER), "spool_records")
     feed = clean_catalog_rows(records, origin, SPOOL_ORDER, policy="literal", margin_filter=True, keep=SPOOL_ORDER)
     feed = stage(feed, "offline_feed")
-    csv_path = export_feed(feed, root, SPOOL_ORDER, single_file=True)
+    csv_path = export_feed(feed, root, SPOOL_ORDER, single_file=single_file)
     return {"csv": csv_path, "feed": feed.drop(*SPOOL_ORDER), "duplicates": dedup.duplicates(feed.select("jan"), "jan")}
 
 
