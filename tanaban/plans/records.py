@@ -13,20 +13,20 @@ from tanaban.functions import clean as C
 from tanaban.operators import buckets as B
 from tanaban.operators import dedup
 from tanaban.operators.feed import (
-    clean_records,
     clean_text_columns,
     dedup_keys,
     drop_missing_jan as drop_missing_jan_rows,
     drop_zero_cost as drop_zero_cost_rows,
     keep_positive_margin as keep_positive_margin_rows,
 )
-from tanaban.operators.ordering import with_position
-from tanaban.operators.spool import parse_records, price_split, record_line, spool_rejects as reject_lines
-from tanaban.plans.catalog import clean_catalog as clean_catalog_rows
-from tanaban.plans.catalog import raw_order_columns
 from tanaban.operators.incremental import feed_added as added_rows
 from tanaban.operators.incremental import feed_changes as changed_rows
 from tanaban.operators.incremental import price_changes as changed_prices
+from tanaban.operators.ordering import with_position
+from tanaban.operators.spool import parse_records, price_split
+from tanaban.operators.spool import spool_rejects as reject_lines
+from tanaban.plans.catalog import clean_catalog as clean_catalog_rows
+from tanaban.plans.catalog import raw_order_columns
 from tanaban.schema import FEED, RAW
 from tanaban.site import BUCKET_CAP, SITE_ORIGIN
 from tanaban.sources.feed_csv import export_feed, feed_csv_lines
