@@ -335,7 +335,8 @@ def publish(
     cleans the snapshot as written into the feed and exports the dated Shift-JIS CSV (as
     ordered parts under that name; `single_file=True` writes one file from one task).
     Nothing is written before the whole input has been read into the snapshot. Returns
-    the paths written, the feed and the barcodes still duplicated in it (expected none)."""
+    the paths written (including the report of barcodes still duplicated in the feed,
+    expected empty) and the feed."""
     rid = run_id()
     spool = stage(spool, "spool_text")
     quarantine = f"{root}/rejects/run={rid}"
@@ -346,12 +347,14 @@ def publish(
     snap = read_snapshot_table(spark, snap_root, with_seq=True)
     feed = stage(clean_catalog_rows(snap, origin, ["seq"], policy=policy, margin_filter=margin_filter, keep=["seq"]), "feed")
     csv_path = export_feed(feed, root, ["seq"], single_file=single_file)
+    report = f"{root}/duplicates/run={rid}"
+    dedup.duplicates(feed.select("jan", "seq"), "jan").write.parquet(report)
     return {
         "rejects": quarantine,
         "snapshot": snap_root,
         "csv": csv_path,
+        "duplicates": report,
         "feed": feed.drop("seq"),
-        "duplicates": dedup.duplicates(feed.select("jan", "seq"), "jan"),
     }
 
 
@@ -373,12 +376,15 @@ def rebuild_offline(
     spark: SparkSession, spool: DataFrame, root: str, origin: str = SITE_ORIGIN, single_file: bool = False
 ) -> dict:
     """Stand-alone rebuild of one merged spool: literal duplicate rule and margin filter,
-    the CSV exported in input order, and the barcodes still duplicated (expected none)."""
+    the CSV exported in input order, and a report of barcodes still duplicated (expected
+    empty) written beside it."""
     records = stage(parse_records(spool, keep=SPOOL_ORDER), "spool_records")
     feed = clean_catalog_rows(records, origin, SPOOL_ORDER, policy="literal", margin_filter=True, keep=SPOOL_ORDER)
     feed = stage(feed, "offline_feed")
     csv_path = export_feed(feed, root, SPOOL_ORDER, single_file=single_file)
-    return {"csv": csv_path, "feed": feed.drop(*SPOOL_ORDER), "duplicates": dedup.duplicates(feed.select("jan"), "jan")}
+    report = f"{root}/duplicates"
+    dedup.duplicates(feed.select("jan", *SPOOL_ORDER), "jan").write.parquet(report)
+    return {"csv": csv_path, "duplicates": report, "feed": feed.drop(*SPOOL_ORDER)}
 
 
 def rebuild_feed_offline(spark: SparkSession, tables: str) -> DataFrame:

@@ -124,3 +124,14 @@ def test_load_records_and_pages(spark, tmp_path):
     (pages_dir / "p1.html").write_text('<div class="bl_item-area">x</div>', encoding="utf-8")
     pages = read_pages(spark, str(pages_dir), fmt="html").collect()
     assert len(pages) == 1 and pages[0]["html"].startswith("<div") and pages[0]["url"].endswith("p1.html")
+
+
+def test_full_run_writes(spark, tables, tmp_path):
+    from tanaban.plans.records import publish, spool_text
+
+    out = publish(spark, spool_text(spark, tables), str(tmp_path / "run"))
+    assert spark.read.parquet(out["duplicates"]).count() == 0
+    assert spark.read.parquet(out["rejects"]).count() > 0
+    parts = sorted(glob.glob(os.path.join(out["csv"], "part-*")))
+    text = b"".join(open(p, "rb").read() for p in parts).decode("shift_jis")
+    assert text.startswith("品番,JAN") and text.count("\r\n") == out["feed"].count() + 1
