@@ -113,8 +113,7 @@ def save_discovery(outcomes: DataFrame, found: DataFrame, root: str, rid: str) -
     per_worker = _results(outcomes).select("shard", F.col("landed_url").alias("entry")).join(collected, "entry").distinct()
     urls_path = join_path(root, "collected_urls", f"run={rid}")
     write_keys(per_worker.select("shard", "entry"), urls_path, partition_by=["shard"])
-    acts = probe_actions(outcomes).join(outcomes.select("probe_id", "maker"), ["probe_id", "maker"])
-    open_makers = acts.where(F.col("action").isin("split", "retry")).select("maker").distinct()
+    open_makers = probe_actions(outcomes).where(F.col("action").isin("split", "retry")).select("maker").distinct()
     done = outcomes.select("maker").distinct().join(open_makers, "maker", "left_anti")
     makers_path = join_path(root, "maker_ledger", f"run={rid}")
     write_keys(done.select(F.col("maker").alias("entry")), makers_path)
