@@ -54,3 +54,33 @@ def price_changes(new: DataFrame, old: DataFrame, key: str = "jan") -> DataFrame
         F.col("new_cost_price")
     )
     return both.where(changed)
+
+
+def feed_diff(new: DataFrame, old: DataFrame, cols: Sequence[str], key: str = "jan") -> DataFrame:
+    """Per key present in either feed and not identical in both: status added, removed or
+    changed, the names of the changed columns (in `cols` order, nulls compare equal),
+    and part number and maker (newer value first)."""
+    n = new.select(F.col(key).alias("_nk"), *[F.col(c).alias(f"_n_{c}") for c in cols])
+    o = old.select(F.col(key).alias("_ok"), *[F.col(c).alias(f"_o_{c}") for c in cols])
+    both = n.join(o, n["_nk"] == o["_ok"], "full_outer")
+    differs = F.filter(
+        F.array(*[F.when(~F.col(f"_n_{c}").eqNullSafe(F.col(f"_o_{c}")), F.lit(c)) for c in cols]),
+        lambda x: x.isNotNull(),
+    )
+    status = (
+        F.when(F.col("_ok").isNull(), F.lit("added"))
+        .when(F.col("_nk").isNull(), F.lit("removed"))
+        .otherwise(F.lit("changed"))
+    )
+    return (
+        both.select(
+            F.coalesce("_nk", "_ok").alias(key),
+            status.alias("status"),
+            F.when(F.col("_ok").isNull() | F.col("_nk").isNull(), F.array().cast("array<string>"))
+            .otherwise(differs)
+            .alias("changed"),
+            F.coalesce("_n_part_no", "_o_part_no").alias("part_no"),
+            F.coalesce("_n_maker", "_o_maker").alias("maker"),
+        )
+        .where((F.col("status") != "changed") | (F.size("changed") > 0))
+    )

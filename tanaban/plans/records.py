@@ -21,6 +21,7 @@ from tanaban.operators.feed import (
 )
 from tanaban.operators.incremental import feed_added as added_rows
 from tanaban.operators.incremental import feed_changes as changed_rows
+from tanaban.operators.incremental import feed_diff
 from tanaban.operators.incremental import price_changes as changed_prices
 from tanaban.operators.ordering import with_position
 from tanaban.operators.spool import parse_records, price_split
@@ -276,6 +277,15 @@ def price_changes(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def feed_diff_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per barcode between the two earlier feeds: added, removed or changed, and which of
+    the other thirteen feed columns changed."""
+    prior = _prior(spark, tables)
+    old = prior.where(F.col("feed_date") == F.lit(FEED_DATES[0]).cast("date"))
+    new = prior.where(F.col("feed_date") == F.lit(FEED_DATES[1]).cast("date"))
+    return feed_diff(new, old, [c for c in FEED if c != "jan"])
+
+
 def reject_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Quarantined spool lines per shard and reason."""
     return (

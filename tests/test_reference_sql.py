@@ -19,6 +19,8 @@ JOBS = {
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, float) and v == int(v):
         return int(v)
     return v
