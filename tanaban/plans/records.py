@@ -29,7 +29,7 @@ from tanaban.operators.spool import spool_rejects as reject_lines
 from tanaban.plans.catalog import clean_catalog as clean_catalog_rows
 from tanaban.plans.catalog import raw_order_columns
 from tanaban.schema import FEED, RAW
-from tanaban.site import BUCKET_CAP, SITE_ORIGIN
+from tanaban.site import BUCKET_CAP, PAGE_SIZE, SITE_ORIGIN
 from tanaban.sources.feed_csv import export_feed, feed_csv_lines
 from tanaban.sources.snapshot import read_snapshot as read_snapshot_table
 from tanaban.sources.snapshot import write_snapshot as write_snapshot_run
@@ -419,6 +419,11 @@ def bucket_summary(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def search_plan_cost(spark: SparkSession, tables: str) -> DataFrame:
+    """Per maker: how many searches and result pages the capped buckets imply."""
+    return B.plan_cost(B.bucket_summary(capped_buckets(spark, tables)), PAGE_SIZE)
+
+
 def approx_bucket_sizes(spark: SparkSession, tables: str) -> DataFrame:
     recs = drop_missing_jan_rows(spool_records(spark, tables))
     keyed = recs.select(

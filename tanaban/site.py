@@ -11,3 +11,6 @@ SEARCH_PATH = "/tryangle/productsearch/filtering_search?"
 
 # Largest product count a search bucket may hold before it must be split.
 BUCKET_CAP = 500
+
+# Products a result page lists.
+PAGE_SIZE = 20

@@ -326,3 +326,20 @@ def test_maker_coverage(spark, tables, spool):
     want = {m: (w["spool_rows"], len(w["spool_jans"]), w["snapshot_rows"], len(w["snapshot_jans"]), w["feed_rows"]) for m, w in want.items()}
     got = {r["maker"]: tuple(r)[1:] for r in records.maker_coverage(spark, tables).collect()}
     assert got == want
+
+
+def test_search_plan_cost(spark, tables, spool):
+    import math
+
+    from tanaban.plans.records import bucket_summary, search_plan_cost
+
+    want = {}
+    for r in bucket_summary(spark, tables).collect():
+        w = want.setdefault(r["maker"], [0, 0, 0, 0])
+        w[0] += 1
+        w[1] += math.ceil(r["products"] / 20)
+        w[2] += r["products"]
+        w[3] += int(r["overflow"])
+    got = {r["maker"]: list(r)[1:] for r in search_plan_cost(spark, tables).collect()}
+    assert got == want
+    assert sum(v[2] for v in got.values()) == len(spool)
