@@ -32,14 +32,25 @@ def _cp932_line_udf(values: pd.Series) -> pd.Series:
 _cp932_line = _cp932_line_udf.asNondeterministic()
 
 
-def decode_line(raw: Column, encoding: str = "cp932") -> Column:
-    """Decode line bytes, dropping undecodable bytes, then strip Unicode whitespace."""
-    if encoding == "cp932":
+def _decode_keep(values: pd.Series, encoding: str) -> pd.Series:
+    def one(b):
+        text = bytes(b).decode(encoding, "ignore")
+        return text[:-1] if text.endswith("\r") else text
+
+    return values.map(lambda b: None if b is None else one(b))
+
+
+def decode_line(raw: Column, encoding: str = "cp932", strip: bool = True) -> Column:
+    """Decode line bytes, dropping undecodable bytes, then strip Unicode whitespace.
+
+    With `strip=False` only a CR left by a CRLF line end is removed (for keys where
+    spaces matter)."""
+    if encoding == "cp932" and strip:
         return _cp932_line(raw)
 
     @pandas_udf(StringType())
     def _decode(values: pd.Series) -> pd.Series:
-        return _decode_strip(values, encoding)
+        return _decode_strip(values, encoding) if strip else _decode_keep(values, encoding)
 
     return _decode.asNondeterministic()(raw)
 

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import csv
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, StringType
 
 
 def key_list(df: DataFrame, column: str, name: str = "maker") -> DataFrame:
@@ -38,15 +43,29 @@ def read_key_list(
         F.col("value").cast("binary").alias("_raw"),
     )
     numbered = with_position(lines, ["_block", "_row"], "_line", groups=["_file"])
-    body = numbered.where(F.col("_line") > 0).select(decode_line(F.col("_raw"), encoding).alias("_text"))
+    body = numbered.where(F.col("_line") > 0).select(decode_line(F.col("_raw"), encoding, strip=False).alias("_text"))
     return key_list(body.select(first_csv_field(F.col("_text")).alias("_key")), "_key", name)
 
 
-def read_ledger_csv(spark: SparkSession, path: str, name: str = "entry") -> DataFrame:
-    """A headerless ledger CSV: every cell of every row, as one list of keys."""
-    df = spark.read.option("header", False).csv(path)
-    cells = F.explode(F.array(*[F.col(c) for c in df.columns]))
-    return df.select(cells.alias(name)).where(F.coalesce(F.col(name), F.lit("")) != "")
+def _csv_cells(lines: pd.Series) -> pd.Series:
+    return lines.map(lambda s: None if s is None else next(csv.reader([s]), []))
+
+
+_cells = pandas_udf(_csv_cells, ArrayType(StringType()))
+
+
+def read_ledger_csv(spark: SparkSession, path: str, name: str = "entry", encoding: str = "utf-8") -> DataFrame:
+    """A headerless ledger CSV: every cell of every row, as one list of keys.
+
+    Rows have varying numbers of cells (Spark's CSV reader fixes the width from the first
+    line), so each line's bytes are decoded in `encoding` (UTF-8, or cp932 for exported
+    state) and split into cells by Python's csv module."""
+    from tanaban.functions.text import decode_line
+
+    raw = F.col("value").cast("binary")
+    lines = spark.read.text(path).select(decode_line(raw, encoding, strip=False).alias("_line"))
+    cells = lines.select(F.explode(_cells(F.col("_line"))).alias(name))
+    return cells.where(F.coalesce(F.col(name), F.lit("")) != "")
 
 
 def ledger_keys(ledger: DataFrame) -> DataFrame:

@@ -135,3 +135,16 @@ def test_full_run_writes(spark, tables, tmp_path):
     parts = sorted(glob.glob(os.path.join(out["csv"], "part-*")))
     text = b"".join(open(p, "rb").read() for p in parts).decode("shift_jis")
     assert text.startswith("品番,JAN") and text.count("\r\n") == out["feed"].count() + 1
+
+
+def test_ledger_csv(spark, tmp_path):
+    from tanaban.sources.keys import read_ledger_csv
+
+    # made-up ledgers: one in UTF-8, one in cp932, with a quoted cell holding a comma
+    (tmp_path / "u").mkdir()
+    (tmp_path / "u" / "l.csv").write_bytes('山本\r\n"a,b",c\r\nx \r\n\r\n'.encode("utf-8"))
+    (tmp_path / "c").mkdir()
+    (tmp_path / "c" / "l.csv").write_bytes('山本\n"a,b",c\nx \n\n'.encode("cp932"))
+    want = ["a,b", "c", "x ", "山本"]
+    assert sorted(r[0] for r in read_ledger_csv(spark, str(tmp_path / "u")).collect()) == want
+    assert sorted(r[0] for r in read_ledger_csv(spark, str(tmp_path / "c"), encoding="cp932").collect()) == want
