@@ -343,3 +343,23 @@ def test_search_plan_cost(spark, tables, spool):
     got = {r["maker"]: list(r)[1:] for r in search_plan_cost(spark, tables).collect()}
     assert got == want
     assert sum(v[2] for v in got.values()) == len(spool)
+
+
+def test_approx_bucket_sizes_accuracy(spark, tables):
+    from pyspark.sql import functions as F
+
+    from tanaban.functions import clean as C
+    from tanaban.operators.feed import drop_missing_jan
+    from tanaban.operators.search import band_of
+
+    recs = drop_missing_jan(records.spool_records(spark, tables))
+    lo, hi = band_of(C.parse_list_price(C.clean_text("list_price")))
+    exact = recs.select("maker", lo.alias("lo"), hi.alias("hi"), C.normalize_jan(C.clean_text("jan")).alias("jan")).groupBy(
+        "maker", "lo", "hi"
+    ).agg(F.count_distinct("jan").alias("exact"))
+    est = records.approx_bucket_sizes(spark, tables)
+    cond = [exact[k].eqNullSafe(est[k]) for k in ("maker", "lo", "hi")]
+    pairs = [(r["exact"], r["jans"]) for r in exact.join(est, cond, "full_outer").collect()]
+    assert all(e is not None and j is not None for e, j in pairs)
+    good = sum(abs(j - e) <= 0.05 * e for e, j in pairs)
+    assert good >= 0.95 * len(pairs)
