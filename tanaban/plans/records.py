@@ -33,7 +33,8 @@ from tanaban.site import BUCKET_CAP, PAGE_SIZE, SITE_ORIGIN
 from tanaban.sources.feed_csv import export_feed, feed_csv_lines
 from tanaban.sources.snapshot import read_snapshot as read_snapshot_table
 from tanaban.sources.snapshot import write_snapshot as write_snapshot_run
-from tanaban.sources.spool import decode_spool, spool_line_bytes as encode_records
+from tanaban.sources.spool import decode_spool, write_spool
+from tanaban.sources.spool import spool_line_bytes as encode_records
 from tanaban.sources.tables import read_table, table_path
 from tanaban.storage import new_job_dir, run_id, stage
 
@@ -231,7 +232,13 @@ def clean_catalog(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def spool_line_bytes(spark: SparkSession, tables: str) -> DataFrame:
-    return encode_records(_snapshot(spark, tables)).select("line", "bytes")
+    """The snapshot's records as spool lines and cp932 bytes, also written as a new run of
+    one worker's spool (earlier runs stay as backups), in raw-record order."""
+    snap, order = raw_order_columns(_snapshot(spark, tables))
+    encoded = stage(encode_records(snap).select(*order, "line", "bytes"), "spool_lines")
+    numbered = with_position(encoded, order, "line_no").withColumn("shard", F.lit(0))
+    write_spool(numbered, f"{new_job_dir(spark, 'spool')}", run_id())
+    return encoded.select("line", "bytes")
 
 
 # ---------------------------------------------------------------- earlier feeds
