@@ -20,7 +20,7 @@ from tanaban.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 #: Words a task remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 600_000
 SPACE = "▁"
 
 
@@ -32,11 +32,12 @@ def default_model() -> str:
 def agenda_encoder(library):
     """A function from a part of normalised text to its ids, for a loaded vocabulary."""
     from heapq import heapify, heappop, heappush
+    from operator import concat
 
     size = library.get_piece_size()
     special = [library.is_control(i) or library.is_unknown(i) or library.is_unused(i) or library.is_byte(i) for i in range(size)]
     ids = {library.id_to_piece(i): i for i in range(size) if not special[i]}
-    cost = {piece: -library.get_score(i) for piece, i in ids.items()}
+    cost = {piece: -library.get_score(i) for piece, i in ids.items()}.get
     raw = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
     if not all(library.is_byte(i) for i in raw):
         raise ValueError("the vocabulary has no pieces for single bytes")
@@ -44,9 +45,10 @@ def agenda_encoder(library):
     def encode(part: str) -> list[int]:
         symbols: list[str] = list(part)
         n = len(symbols)
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        agenda = [(cost[p], i, p) for i in range(n - 1) if (p := symbols[i] + symbols[i + 1]) in cost]
-        heapify(agenda)
+        agenda = [(c, i, p) for i, p in enumerate(map(concat, part, part[1:])) if (c := cost(p)) is not None]
+        if agenda:
+            heapify(agenda)
+            after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         while agenda:
             _, i, piece = heappop(agenda)
             j = after[i]
@@ -56,14 +58,17 @@ def agenda_encoder(library):
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if (p := piece + symbols[k]) in cost:
-                    heappush(agenda, (cost[p], i, p))
-            if (h := before[i]) >= 0 and (p := symbols[h] + piece) in cost:
-                heappush(agenda, (cost[p], h, p))
+                if (c := cost(p := piece + symbols[k])) is not None:
+                    heappush(agenda, (c, i, p))
+            if (h := before[i]) >= 0 and (c := cost(p := symbols[h] + piece)) is not None:
+                heappush(agenda, (c, h, p))
         out: list[int] = []
         for s in symbols:
             if s:
-                out.extend((ids[s],) if s in ids else (raw[b] for b in s.encode()))
+                if s in ids:
+                    out.append(ids[s])
+                else:
+                    out += [raw[b] for b in s.encode()]
         return out
 
     return encode, set(ids)
@@ -72,6 +77,7 @@ def agenda_encoder(library):
 def _coder(model: bytes):
     def start():
         import re
+        from operator import concat
 
         from sentencepiece import SentencePieceProcessor
 
@@ -85,6 +91,8 @@ def _coder(model: bytes):
         parts: dict[str, list[int]] = {}
 
         def learn(w: str) -> list[int]:
+            if joined.issuperset(map(concat, w, w[1:])):
+                return encode(w)
             out: list[int] = []
             lo = 0
             for i in range(1, len(w) + 1):
