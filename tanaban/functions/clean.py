@@ -109,8 +109,11 @@ def is_lot_only(order_unit) -> Column:
 
 
 def parse_stock(stock) -> Column:
-    """Quantity: NFKC, then the first ASCII digit run, else 0. Commas are not removed."""
-    return F.coalesce(digits_to_long(first_digits(nfkc(_col(stock)))), F.lit(0).cast("long"))
+    """Quantity: NFKC, then the first ASCII digit run, else 0. Commas are not removed.
+
+    A number beyond bigint is null."""
+    digits = F.coalesce(first_digits(nfkc(_col(stock))), F.lit(""))
+    return digits_to_long(F.when(digits == "", F.lit("0")).otherwise(digits))
 
 
 def sellable_stock(qty, backorder, lot_only, made_to_order) -> Column:
@@ -138,7 +141,7 @@ def image_url(c, origin: str, placeholders=PLACEHOLDER_IMAGES) -> Column:
     return F.when(bad, F.lit("")).otherwise(full)
 
 
-_NUMERIC = "^-?[0-9]+(\\.[0-9]+)?$"
+_NUMERIC = "^-?[0-9]+(\\.[0-9]+)?\\z"
 
 
 def numeric_value(text) -> Column:

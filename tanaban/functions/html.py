@@ -8,7 +8,8 @@ the extracted text stays in Spark expressions.
 
 Tree rules: void elements never take children; an end tag closes the most recent open
 element with that name and is ignored when there is none; entities are decoded in text
-and attribute values; comments are not text.
+and attribute values; comments are not text, and neither are malformed declarations such
+as `<![foo[`, which are read as comments.
 """
 
 from __future__ import annotations
@@ -95,6 +96,12 @@ class _Builder(HTMLParser):
                 del self.stack[i:]
                 return
 
+    def parse_marked_section(self, i, report=1):
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # an unknown kind of section
+            return self.parse_bogus_comment(i)
+
     def handle_data(self, data):
         self.stack[-1].children.append(data)
 

@@ -273,7 +273,7 @@ def page_counts(facts: DataFrame) -> DataFrame:
 
     def as_long(c: Column) -> Column:
         d = F.translate(c, "０１２３４５６７８９", "0123456789")
-        return F.when(d.rlike("^[0-9]{1,18}$"), d.cast("long"))
+        return d.try_cast("long")
 
     return facts.select(
         "page_id",

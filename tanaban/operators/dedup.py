@@ -95,15 +95,27 @@ def _drop_conflicts(df, order, jan, variant) -> DataFrame:
 
 
 def _literal(df, order, jan, variant) -> DataFrame:
+    """The literal rule from one row per barcode.
+
+    A barcode is contested if it has several variants, or if it holds the earliest repeated
+    (barcode, variant) row of the table. Uncontested barcodes keep their first row; of all
+    contested ones only the single earliest row stays."""
     o = _order_struct(order)
-    counted = key_counts(df, [jan], "_n")
-    marked = mark_repeats(counted, [jan, *variant], order, "_rep")
-    repeat = (F.col("_n") > 1) & F.col("_rep")
-    first_repeat = marked.where(repeat).select(F.min(o)).scalar()
-    step1 = marked.where(~repeat | (o == first_repeat)).drop("_n", "_rep")
-    recounted = key_counts(step1, [jan], "_n2")
-    first_dup = recounted.where(F.col("_n2") > 1).select(F.min(o)).scalar()
-    return recounted.where((F.col("_n2") <= 1) | (o == first_dup)).drop("_n2")
+    nth = F.row_number().over(Window.partitionBy(jan, *variant).orderBy(*order))
+    two = df.withColumn("_nth", nth).where("_nth <= 2")
+    each = two.groupBy(jan).agg(
+        F.count_if(F.col("_nth") == 1).alias("_variants"),
+        F.min(o).alias("_first"),
+        F.min(F.when(F.col("_nth") == 2, o)).alias("_repeat"),
+        F.min_by(F.struct(*[F.col(c) for c in df.columns]), o).alias("_row"),
+    )
+    repeat = F.when(F.col("_repeat").isNotNull(), F.struct("_repeat", F.col(jan).alias("jan"), "_first"))
+    found = each.select(
+        F.struct(F.min(F.when(F.col("_variants") > 1, F.col("_first"))).alias("several"), F.min(repeat).alias("repeat"))
+    ).scalar()
+    contested = (F.col("_variants") > 1) | (found["repeat"].isNotNull() & F.col(jan).eqNullSafe(found["repeat"]["jan"]))
+    earliest = F.least(found["several"], found["repeat"]["_first"])
+    return each.where(~contested | (F.col("_first") == earliest)).select(*[F.col("_row")[c].alias(c) for c in df.columns])
 
 
 def conflict_report(

@@ -1,26 +1,23 @@
-"""Spreading a few large input splits over all cores before a Python-heavy step.
+"""Dealing rows out before a Python-heavy step.
 
 A table stored as one Parquet row group is read by one task, so a per-row Python step
-(HTML parsing, legacy-charset decoding) would run on one core. When the input has fewer
-partitions than the cluster's default parallelism, it is redistributed round-robin
-first. Large inputs already arrive in many splits and are left untouched, so this
-never adds a shuffle at scale.
+(HTML parsing, legacy-charset decoding) runs on one core. Large inputs arrive in many splits
+and need nothing. For small ones, the session setting `spark.tanaban.partitions` (or the
+argument) says how many partitions to deal them out to; without it, plans stay as they are.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+PARTITIONS_CONF = "spark.tanaban.partitions"
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Redistribute a table held in fewer splits than there are cores.
+
+def spread(df: DataFrame, *keys: str, partitions: int | None = None) -> DataFrame:
+    """Redistribute `df` to `partitions`, or to as many as the session asks for, if any.
 
     With `keys` (a unique, cheap key such as page_id) rows are hash-partitioned on them;
     without, round-robin, which Spark makes deterministic by sorting whole rows first, so
     keys are preferred for wide rows such as HTML pages."""
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *keys) if keys else df.repartition(target)
-    return df
+    partitions = partitions or int(df.sparkSession.conf.get(PARTITIONS_CONF, "0"))
+    return df.repartition(partitions, *keys) if partitions and not df.isStreaming else df

@@ -35,8 +35,8 @@ PRICE_BANDS = price_band_bounds()
 # Part-number facets: upper-case ASCII letters, then digits.
 PART_CHARACTERS = list(string.ascii_uppercase + string.digits)
 
-# Kana keyword facets: hiragana from あ to ん without small or voiced forms, and without
-# the archaic ゐ and ゑ, which the site's keyword search is not probed with.
+# Kana keyword facets: hiragana from あ to ん without small or voiced forms. The probe log
+# uses these 46; the archaic ゐ and ゑ are left out.
 KANA = list("あいうえおかきくけこさしすせそたちつてとなにぬねのはひふへほまみむめもやゆよらりるれろわをん")
 
 
@@ -176,4 +176,4 @@ def stated_pages(hit_text: Column) -> Column:
     full-width digits read as digits; null when there is none."""
     runs = F.regexp_extract_all(F.replace(hit_text, F.lit(","), F.lit("")), F.lit("(?U)(\\d+)"), 1)
     d = F.translate(F.try_element_at(runs, F.lit(-1)), "０１２３４５６７８９", "0123456789")
-    return F.when(d.rlike("^[0-9]{1,9}$"), d.cast("int"))
+    return d.try_cast("int")

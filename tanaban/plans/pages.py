@@ -118,10 +118,11 @@ def worker_lines(pages: DataFrame, known_jans: DataFrame) -> DataFrame:
 def capture_run(pages: DataFrame, known_jans: DataFrame, root: str, rid: str) -> dict:
     """A capture run: append each shard's new lines to its spool as cp932 (a new run
     folder, so the previous spool stays as the backup) and record the finished page URLs
-    in each shard's ledger. Returns the lines and the paths written."""
+    in each shard's ledger. A logged-out page is not finished: it has to be fetched again. Returns the lines and the paths written."""
     lines = stage(worker_lines(pages, known_jans), "worker_lines")
     spool = write_spool(lines, join_path(root, "spool"), rid)
-    finished = pages.select("shard", F.col("url").alias("entry")).distinct()
+    fetched = K.classify_page(K.page_facts(pages)).where(F.col("status") != "logged_out").select("page_id")
+    finished = pages.join(fetched, "page_id", "left_semi").select("shard", F.col("url").alias("entry")).distinct()
     ledger = join_path(root, "ledger", f"run={rid}")
     write_keys(finished.repartition("shard").select("shard", "entry"), ledger, partition_by=["shard"])
     return {"lines": lines, "spool": spool, "ledger": ledger}

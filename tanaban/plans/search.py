@@ -49,13 +49,22 @@ def normalize_url(spark: SparkSession, tables: str) -> DataFrame:
     return _outcomes(spark, tables).select("probe_id", U.normalize_url(F.col("landed_url")).alias("url"))
 
 
+#: Pages that one row expands to at once.
+PAGE_BLOCK = 10_000
+
+
 def expand_pages(spark: SparkSession, tables: str) -> DataFrame:
     r = _results(_outcomes(spark, tables)).withColumn("_pages", S.stated_pages(F.col("hit_text")))
     # the URL is rewritten once per probe; each page only fills in its number
     per_probe = r.where(F.col("_pages") >= 1).select(
         "probe_id", "_pages", U.page_url_parts(F.col("landed_url")).alias("_parts")
     )
-    pages = per_probe.select("probe_id", "_parts", F.explode(F.sequence(F.lit(1), F.col("_pages"))).alias("page"))
+    # first blocks of pages, then the pages of each block, so that no row holds a long array
+    last = F.col("_pages").cast("long")
+    blocks = per_probe.select("probe_id", "_parts", last.alias("_last"), F.explode(F.sequence(F.lit(0), F.floor((last - 1) / PAGE_BLOCK))).alias("_block"))
+    first = F.col("_block") * PAGE_BLOCK
+    in_block = F.sequence(first + 1, F.least(first + PAGE_BLOCK, F.col("_last")))
+    pages = blocks.select("probe_id", "_parts", F.explode(in_block.cast("array<int>")).alias("page"))
     return pages.select("probe_id", "page", U.page_url(F.col("_parts"), F.col("page")).alias("url"))
 
 

@@ -78,8 +78,10 @@ def ledger_keys(ledger: DataFrame) -> DataFrame:
     )
 
 
-def write_keys(keys: DataFrame, path: str, header: bool = True, partition_by=()) -> None:
-    """Save a key list or ledger as CSV (appending), written exactly as given."""
+def write_keys(keys: DataFrame, path: str, header: bool = False, partition_by=()) -> None:
+    """Save a key list or ledger as CSV (appending), written exactly as given.
+
+    Ledgers have no header, as `read_ledger_csv` expects; key lists have one."""
     writer = keys.write.partitionBy(*partition_by) if partition_by else keys.write
     (
         writer.mode("append")

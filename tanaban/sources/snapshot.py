@@ -1,8 +1,8 @@
 """The raw snapshot: the previous run's merged records, before cleaning.
 
-Each run writes a new folder `run=<run_id>` and only then points the `_CURRENT` marker
-at it, so jobs still reading the previous snapshot are never disturbed and a failed
-write never becomes current.
+Each run writes a new folder `run=<run_id>`. The newest finished run, the last by name that
+has Spark's `_SUCCESS` file, is the current one, so jobs still reading the previous snapshot
+are never disturbed and a failed or unfinished write never becomes current.
 """
 
 from __future__ import annotations
@@ -11,26 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tanaban.schema import RAW_SCHEMA
-from tanaban.storage import exists, join_path, read_marker, write_marker
+from tanaban.storage import exists, join_path, list_dirs
 
-MARKER = "_CURRENT"
 SNAPSHOT_SCHEMA = StructType([StructField("seq", LongType(), True), *RAW_SCHEMA.fields])
 
 
 def write_snapshot(records: DataFrame, root: str, run_id: str) -> str:
-    """Write records (seq plus the eleven raw fields) as a new run; mark it current."""
-    spark = records.sparkSession
+    """Write records (seq plus the eleven raw fields) as a new run, which is then current."""
     out = join_path(root, f"run={run_id}")
     records.select(*SNAPSHOT_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(out)
-    write_marker(spark, join_path(root, MARKER), f"run={run_id}")
     return out
 
 
 def current_snapshot_path(spark: SparkSession, root: str) -> str | None:
-    marker = read_marker(spark, join_path(root, MARKER))
-    if marker:
-        return join_path(root, marker.strip())
-    return root if exists(spark, root) else None
+    runs = [name for name in list_dirs(spark, root) if name.startswith("run=")]
+    for name in reversed(runs):
+        if exists(spark, join_path(root, name, "_SUCCESS")):
+            return join_path(root, name)
+    return root if exists(spark, root) and not runs else None
 
 
 def read_snapshot(spark: SparkSession, root: str, with_seq: bool = False) -> DataFrame:

@@ -28,13 +28,14 @@ def decode_spool(lines: DataFrame, raw: str = "raw", encoding: str = SPOOL_ENCOD
     return spread(lines, *keys).select(*cols, decode_line(F.col(raw), encoding).alias("line"))
 
 
-def read_spool_files(spark: SparkSession, path: str, shard_pattern: str = r"output_(\d+)") -> DataFrame:
+def read_spool_files(spark: SparkSession, path: str, shard_pattern: str = r"(?:output_|shard=)(\d+)[^/]*(?:/part-[^/]*)?$") -> DataFrame:
     """Read spool files as (shard, line_no, raw).
 
-    `shard` comes from the file name. `line_no` is the 0-based line position within a
+    `shard` comes from the file's name (`output_<n>`) or, as `write_spool` writes them, its
+    folder's (`shard=<n>`). `line_no` is the 0-based line position within a
     shard, from the file name, the split offset and the position inside the split."""
     df = spark.read.text(path).select(
-        F.regexp_extract(F.col("_metadata.file_name"), shard_pattern, 1).try_cast("int").alias("shard"),
+        F.regexp_extract(F.col("_metadata.file_path"), shard_pattern, 1).try_cast("int").alias("shard"),
         F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),

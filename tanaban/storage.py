@@ -22,13 +22,16 @@ _ROOTS: dict[str, str] = {}
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job files: the session's `spark.checkpoint.dir`.
 
-    If the session names none, a folder beside the SQL warehouse is used and registered as
-    the context's checkpoint folder (the setting itself cannot change at runtime)."""
+    If a local session names none, a folder beside the SQL warehouse is used and registered
+    as the context's checkpoint folder (the setting itself cannot change at runtime). On a
+    cluster the setting is required."""
     sc = spark.sparkContext
     key = sc.applicationId
     if key not in _ROOTS:
         root = spark.conf.get(CHECKPOINT_CONF, None)
         if not root:
+            if sc.master != "local" and not sc.master.startswith("local["):
+                raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
             warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
             root = warehouse.rstrip("/") + "-checkpoints"
         if not sc._jsc.sc().getCheckpointDir().isDefined():
@@ -82,33 +85,10 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (overwriting it)."""
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
 def join_path(*parts: str) -> str:
     return "/".join([parts[0].rstrip("/")] + [p.strip("/") for p in parts[1:]])
 
 
-
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created earlier in the same run (never an input path)."""
     fs, p = _fs(spark, path)

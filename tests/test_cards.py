@@ -115,3 +115,10 @@ def test_carry_forward(spark):
     filled = {r["pos"]: r for r in K.carry_forward(f, ["jan", "maker", "name"]).collect()}
     assert filled[1]["jan"] == "4900000000001"
     assert filled[2]["maker"] == "山川文具" and filled[2]["jan"] == "4900000000003"
+
+
+def test_malformed_declarations_are_comments(spark):
+    page = '<![foo[ x ]><div class="bl_hit-count">12345678901234567890件 3/4ページ</div>'  # made up
+    facts = K.page_facts(spark.createDataFrame([(1, page)], "page_id long, html string"))
+    assert tuple(K.page_counts(facts).first()) == (1, None, 4)
+    assert K.classify_page(facts).first()["status"] == "ok"

@@ -50,7 +50,9 @@ def test_snapshot_runs(spark, tmp_path):
     two = one.union(one.withColumn("seq", F.lit(1).cast("long")))
     write_snapshot(two, root, "20260102000000000000")
     assert read_snapshot(spark, root, with_seq=True).count() == 2
-    assert sorted(n for n in os.listdir(root) if not n.startswith(".")) == ["_CURRENT", "run=20260101000000000000", "run=20260102000000000000"]
+    assert sorted(n for n in os.listdir(root) if not n.startswith(".")) == ["run=20260101000000000000", "run=20260102000000000000"]
+    os.mkdir(os.path.join(root, "run=20260103000000000000"))  # a run that has not finished
+    assert read_snapshot(spark, root, with_seq=True).count() == 2
 
 
 def test_spool_bytes_round_trip(spark, tmp_path):
@@ -63,8 +65,8 @@ def test_spool_bytes_round_trip(spark, tmp_path):
         assert raw.decode("cp932") == line.encode("cp932", "ignore").decode("cp932")
     lines = spool_line_bytes(df).select(F.lit(0).alias("shard"), F.monotonically_increasing_id().alias("line_no"), "line")
     out = write_spool(lines, str(tmp_path / "spool"), "r1")
-    files = glob.glob(os.path.join(out, "shard=0", "part-*"))
-    back = read_spool_files(spark, files[0].rsplit("/", 1)[0] + "/part-*", shard_pattern=r"()").withColumn("shard", F.lit(0))
+    back = read_spool_files(spark, out)
+    assert {r["shard"] for r in back.collect()} == {0}
     parsed = parse_records(decode_spool(back), keep=["line_no"]).orderBy("line_no").collect()
     assert [r["name"] for r in parsed] == ["ノート①", "xy"]
     assert [r["maker"] for r in parsed] == ["山川", ""]
@@ -148,3 +150,19 @@ def test_ledger_csv(spark, tmp_path):
     want = ["a,b", "c", "x ", "山本"]
     assert sorted(r[0] for r in read_ledger_csv(spark, str(tmp_path / "u")).collect()) == want
     assert sorted(r[0] for r in read_ledger_csv(spark, str(tmp_path / "c"), encoding="cp932").collect()) == want
+
+
+def test_ledgers_and_spools_read_back_over_two_runs(spark, tmp_path):
+    from tanaban.sources.keys import read_ledger_csv, write_keys
+
+    # made-up keys and lines of two workers
+    for run, first in (("r1", 0), ("r2", 10)):
+        keys = [(s, f"https://shop.example/search/?maker=M{first + s}") for s in (0, 1)]
+        write_keys(spark.createDataFrame(keys, "shard int, entry string"), str(tmp_path / "ledger"), partition_by=["shard"])
+        lines = [(s, i, f"line {first + i} of {s}") for s in (0, 1) for i in range(3)]
+        out = write_spool(spark.createDataFrame(lines, "shard int, line_no long, line string"), str(tmp_path / "spool"), run)
+        back = decode_spool(read_spool_files(spark, out)).select("shard", "line_no", "line")
+        assert sorted(map(tuple, back.collect())) == lines
+    got = sorted(r["entry"] for r in read_ledger_csv(spark, str(tmp_path / "ledger")).collect())
+    assert got == sorted(f"https://shop.example/search/?maker=M{n}" for n in (0, 1, 10, 11))
+    assert sorted(os.listdir(tmp_path / "spool")) == ["run=r1", "run=r2"]
