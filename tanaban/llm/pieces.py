@@ -87,8 +87,9 @@ def _coder(model: bytes):
         # words begin with their spaces, unless the vocabulary has pieces that span words
         spans_words = any(b == SPACE != a for a, b in joined)
         word = re.compile("(?s).+" if spans_words else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        known: dict[str, list[int]] = {}
-        parts: dict[str, list[int]] = {}
+        # tuples of numbers, which Python's garbage collector need not visit again and again
+        known: dict[str, tuple[int, ...]] = {}
+        parts: dict[str, tuple[int, ...]] = {}
 
         def learn(w: str) -> list[int]:
             if joined.issuperset(map(concat, w, w[1:])):
@@ -99,7 +100,7 @@ def _coder(model: bytes):
                 if i == len(w) or w[i - 1 : i + 1] not in joined:
                     part = w[lo:i]
                     if (got := parts.get(part)) is None:
-                        got = parts[part] = encode(part)
+                        got = parts[part] = tuple(encode(part))
                     out += got
                     lo = i
             return out
@@ -109,7 +110,7 @@ def _coder(model: bytes):
             the text is empty."""
             new = [w for w in new if w != SPACE]
             expected = library.encode([w[1:].replace(SPACE, " ") for w in new], num_threads=1)
-            if wrong := next((w for w, ids in zip(new, expected) if known[w] != ids), None):
+            if wrong := next((w for w, ids in zip(new, expected) if known[w] != tuple(ids)), None):
                 raise ValueError(f"the sentencepiece library encodes {wrong!r} in another way")
 
         def code(texts: list[str | None]):
@@ -122,7 +123,7 @@ def _coder(model: bytes):
                 ids: list[int] = []
                 for w in word.findall(library.normalize(text)) if text else ():
                     if (got := known.get(w)) is None:
-                        got = known[w] = learn(w)
+                        got = known[w] = tuple(learn(w))
                         new.append(w)
                     ids += got
                 encoded.append(ids)
