@@ -5,8 +5,9 @@ as `plans.pages.extract` (one HTML parse per page, native field logic, anti-join
 against known barcodes). Pages whose HTML cannot be parsed go to a quarantine folder
 with the reason instead of failing the stream.
 
-`first_seen` keeps only the first card of each raw barcode across the whole stream. Its
-state is a Parquet table of barcodes seen per batch; a batch is compared only with the
+`first_seen` keeps only the first card of each raw barcode across the whole stream. It
+extracts the cards itself, so that "first" follows the order in which pages arrive, however
+they are dealt into batches. Its state is a Parquet table of barcodes seen per batch; a batch is compared only with the
 state of earlier batches, so replaying a batch after a crash gives the same rows. Every
 `COMPACT_EVERY` batches the state is also written compacted (`upto=<id>`), so a batch
 reads the latest complete compaction plus the few batch folders after it.
@@ -26,6 +27,22 @@ from tanaban.streaming.sinks import read_batches, run_available, write_batch
 
 PAGE_ORDER = ["page_id", "pos"]
 COMPACT_EVERY = 50
+#: Bytes of page files in one micro-batch.
+BATCH_BYTES = 64 << 30
+
+
+def _arriving(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None) -> DataFrame:
+    """The stream of pages that arrive under `source`, in batches of bounded size."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    return reader.parquet(stream_source_path(spark, source)).select("page_id", "html")
+
+
+def _new_records(cards: DataFrame, known_jans: DataFrame) -> DataFrame:
+    return not_in(K.orderable_records(K.card_fields(cards)), known_jans, "jan").select("page_id", "pos", *RAW)
 
 
 def ingest_pages(
@@ -42,17 +59,12 @@ def ingest_pages(
     Calling it again with the same `out_root` resumes after the last finished batch."""
     records_root = join_path(out_root, "records")
     rejects_root = join_path(out_root, "rejects")
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    pages = reader.parquet(stream_source_path(spark, source)).select("page_id", "html")
+    pages = _arriving(spark, source, schema, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         cards = K.explode_cards(batch).persist()
         try:
-            fields = K.card_fields(cards)
-            kept = not_in(K.orderable_records(fields), known_jans, "jan").select("page_id", "pos", *RAW)
-            write_batch(kept, records_root, batch_id)
+            write_batch(_new_records(cards, known_jans), records_root, batch_id)
             broken = cards.where(F.col("parse_error").isNotNull()).select(
                 "page_id", F.col("parse_error").alias("reject_reason")
             )
@@ -74,14 +86,14 @@ def first_seen(
     spark: SparkSession,
     source: str,
     schema,
+    known_jans: DataFrame,
     out_root: str,
-    jan: str = "jan",
     max_files_per_trigger: int | None = None,
     compact_every: int = COMPACT_EVERY,
 ) -> str:
-    """Drain arriving record files (page_id, pos, raw fields) and append only the first
-    row of each raw barcode ever seen (lowest (page_id, pos) within a batch); rows with
-    a null barcode always pass. Returns the output folder."""
+    """Drain the pages that have arrived under `source` and append only the first card of each
+    raw barcode ever seen, unless it is among `known_jans`; cards with a null barcode always
+    pass. Pages arrive in `page_id` order. Returns the output folder."""
     out = join_path(out_root, "first_seen")
     state = join_path(out_root, "seen_jans")
     compacted = join_path(out_root, "seen_jans_compact")
@@ -98,28 +110,27 @@ def first_seen(
             return newer
         base = spark.read.parquet(join_path(compacted, f"upto={upto}"))
         return base if newer is None else base.unionByName(newer)
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(stream_source_path(spark, source))
+
+    stream = _arriving(spark, source, schema, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.where(F.col(jan).isNotNull())
-        firsts = first_per_key(keyed, [jan], PAGE_ORDER)
+        cards = _new_records(K.explode_cards(batch), known_jans).persist()
+        firsts = first_per_key(cards.where(F.col("jan").isNotNull()), ["jan"], PAGE_ORDER)
         seen = seen_before(batch_id)
         if seen is not None:
-            firsts = not_in(firsts, seen, jan)
+            firsts = not_in(firsts, seen, "jan")
         firsts = firsts.persist()
         try:
-            write_batch(firsts.unionByName(batch.where(F.col(jan).isNull())), out, batch_id)
-            write_batch(firsts.select(jan), state, batch_id)
+            write_batch(firsts.unionByName(cards.where(F.col("jan").isNull())), out, batch_id)
+            write_batch(firsts.select("jan"), state, batch_id)
             if batch_id > 0 and batch_id % compact_every == 0:
                 current = read_batches(spark, state, before=batch_id + 1, after=batch_id - 1)
                 prior = seen_before(batch_id)
                 merged = current if prior is None else prior.unionByName(current)
-                merged.select(jan).distinct().write.mode("overwrite").parquet(join_path(compacted, f"upto={batch_id}"))
+                merged.select("jan").distinct().write.mode("overwrite").parquet(join_path(compacted, f"upto={batch_id}"))
         finally:
             firsts.unpersist()
+            cards.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(each_batch)

@@ -1,6 +1,7 @@
 """Streams: a stopped and restarted stream gives the batch result, with no row twice."""
 
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from tanaban.plans.pages import extract
 from tanaban.plans.search import probe_actions
 from tanaban.schema import RAW
 from tanaban.streaming.pages import first_seen, ingest_pages
-from tanaban.streaming.probes import stream_probe_actions
+from tanaban.streaming.probes import COUNTS, crawl_health, stream_crawl_health, stream_probe_actions
 from tanaban.streaming.sinks import read_batches
 from tanaban.streaming.spool import ingest_spool
 from tanaban.operators.spool import parse_records, spool_rejects
@@ -52,17 +53,20 @@ def test_pages_restart(spark, tables, tmp_path):
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
-    # first-seen over record files arriving in page order, in several batches
-    recs = read_batches(spark, res["records"])
-    stage2, src2 = str(tmp_path / "stage2"), str(tmp_path / "src2")
-    os.makedirs(src2)
-    _split(recs, stage2, 3, "page_id")
-    _arrive(src2, stage2, ["part0"])
-    first_seen(spark, src2, recs.schema, out, compact_every=1)
-    _arrive(src2, stage2, ["part1", "part2"])
-    first = read_batches(spark, first_seen(spark, src2, recs.schema, out, max_files_per_trigger=1, compact_every=1))
+
+def test_first_seen_in_any_batches(spark, tables, tmp_path):
+    pages = spark.read.parquet(f"{tables}/listing_pages.parquet")
+    known = spark.read.parquet(f"{tables}/snapshot_items.parquet").select("jan")
+    stage, src, out = str(tmp_path / "stage"), str(tmp_path / "src"), str(tmp_path / "out")
+    os.makedirs(src)
+    _split(pages, stage, 4, "page_id")
+    _arrive(src, stage, ["part0"])
+    first_seen(spark, src, pages.schema, known, out, compact_every=1)
+    _arrive(src, stage, ["part1", "part2", "part3"])
+    first = read_batches(spark, first_seen(spark, src, pages.schema, known, out, max_files_per_trigger=1, compact_every=1))
     assert len([d for d in os.listdir(os.path.join(out, "seen_jans_compact")) if d.startswith("upto=")]) >= 2
     assert first.count() == first.select("jan").distinct().count()
+    want = extract(K.card_fields(K.explode_cards(pages)), known)
     w = want.groupBy("jan").agg(F.min(F.struct("page_id", "pos")).alias("f")).select("f.page_id", "f.pos")
     assert first.select("page_id", "pos").exceptAll(w).count() == 0 and w.exceptAll(first.select("page_id", "pos")).count() == 0
 
@@ -87,3 +91,24 @@ def test_spool_and_probe_streams(spark, tables, tmp_path):
     acts = spark.read.parquet(stream_probe_actions(spark, f"{tables}/search_outcomes.parquet", outcomes.schema, str(tmp_path / "probes")))
     want = probe_actions(outcomes)
     assert acts.exceptAll(want).count() == 0 and want.exceptAll(acts).count() == 0
+
+
+def test_late_probes_correct_their_hour(spark, tables, tmp_path):
+    outcomes = spark.read.parquet(f"{tables}/search_outcomes.parquet")
+    stage, src, out = str(tmp_path / "stage"), str(tmp_path / "src"), str(tmp_path / "out")
+    os.makedirs(src)
+    _split(outcomes, stage, 3, "probe_id")
+    _arrive(src, stage, ["part0"])
+    stream_crawl_health(spark, src, outcomes.schema, out)
+    _arrive(src, stage, ["part1", "part2"])
+    hours = stream_crawl_health(spark, src, outcomes.schema, out, max_files_per_trigger=1)
+    want = Counter()
+    for r in outcomes.collect():
+        hour = (r["shard"], r["probed_at"].date(), r["probed_at"].hour)
+        bad = "search_error" in r["landed_url"] or "tryangle/search_detail" in r["landed_url"]
+        want[hour, "probes"] += 1
+        want[hour, "logged_out"] += r["outcome"] == "logged_out"
+        want[hour, "unrecorded"] += r["outcome"] is None
+        want[hour, "error_pages"] += r["outcome"] == "ok" and bad
+    got = {((r["shard"], r["day"], r["hour"]), c): r[c] for r in crawl_health(spark, hours).collect() for c in COUNTS}
+    assert got == dict(want)
