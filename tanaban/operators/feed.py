@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tanaban.functions import clean as C
-from tanaban.schema import FEED, FLAG_WORDS, RAW
+from tanaban.schema import FEED, RAW
 
 
 def drop_missing_jan(df: DataFrame, jan: str = "jan") -> DataFrame:
@@ -71,11 +71,6 @@ def drop_zero_cost(df: DataFrame, cost_price: str = "cost_price") -> DataFrame:
     return df.where(~C.is_zero_cost(cost_price))
 
 
-def _flag(c: str) -> Column:
-    return F.when(F.col(c), F.lit(FLAG_WORDS[c])).otherwise(F.lit(""))
-
-
-def to_feed(df: DataFrame, words: bool = False) -> DataFrame:
-    """The fourteen feed columns in export order; `words` writes the flags as the
-    feed's words (or empty) instead of booleans."""
-    return df.select(*[_flag(c).alias(c) if words and c in FLAG_WORDS else F.col(c) for c in FEED])
+def to_feed(df: DataFrame) -> DataFrame:
+    """The fourteen feed columns in export order."""
+    return df.select(*FEED)

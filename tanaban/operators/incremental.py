@@ -8,7 +8,6 @@ both sides on the key.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +26,6 @@ def pending(work: DataFrame, ledger: DataFrame, keys: Sequence[str] = ("kind", "
     return work.select(*keys).distinct().join(done, list(keys), "left_anti")
 
 
-def union_shards(parts: Sequence[DataFrame]) -> DataFrame:
-    """UNION ALL of shard tables in the given order (the order columns carry the order)."""
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
 def feed_added(new: DataFrame, old: DataFrame, key: str = "part_no") -> DataFrame:
     """Rows of the newer feed whose key the older feed lacks; no deduplication."""
     return not_in(new, old, key)
