@@ -181,7 +181,8 @@ def keep_one_of_each_group(docs: DataFrame, width: int = SHINGLE_WORDS, radius:
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
     grouped = with_group(rows.groupBy("_fp").agg(F.min(order).alias("_first")), radius)
     kept = stage(grouped.groupBy("_group").agg(F.min("_first")["_row"].alias("_row")).select("_row"), "kept_rows")
-    return rows.join(kept, "_row", "left_semi").select([F.col(f"`{c}`") for c in columns])
+    # hashed rather than sorted: the texts then cross one shuffle without being ordered
+    return rows.join(kept.hint("shuffle_hash"), "_row", "left_semi").select([F.col(f"`{c}`") for c in columns])
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
