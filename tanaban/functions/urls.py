@@ -27,13 +27,17 @@ def is_result_url(url: Column) -> Column:
     return ok
 
 
+def without_page(url: Column) -> Column:
+    """The URL less its `page=` parameter (key exactly 'page', after '?' or '&') and its '&'."""
+    return F.regexp_replace(url, "(?<=[?&])page=[^&]*(&|$)", "")
+
+
 def page_url_parts(url: Column) -> Column:
     """struct(head, tail) such that head + 'page=<n>&' + tail is the URL of page n.
 
-    Removes an existing `page=` parameter (key exactly 'page', after '?' or '&') through
-    its '&', and splits right after 'filtering_search?'. Null when the URL has no
+    Removes an existing `page=` parameter and splits right after 'filtering_search?'. Null when the URL has no
     'filtering_search?'."""
-    stripped = F.regexp_replace(url, "(?<=[?&])page=[^&]*(&|$)", "")
+    stripped = without_page(url)
     at = F.instr(stripped, SEARCH_MARKER)
     cut = at + len(SEARCH_MARKER) - 1
     return F.when(

@@ -1,7 +1,7 @@
 """The cleaning pipeline: raw records to the published feed.
 
 Order of steps matters and follows the catalogue's rules: records without a barcode go
-first, every field is cleaned, duplicate barcodes are resolved, and only then are rows
+first, duplicate barcodes are resolved, what stays is cleaned, and only then are rows
 without a positive margin removed (filtering earlier would change which rows conflict).
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tanaban.operators.dedup import resolve_jans
-from tanaban.operators.feed import clean_records, drop_missing_jan, keep_positive_margin, to_feed
+from tanaban.operators.feed import clean_records, dedup_keys, drop_missing_jan, keep_positive_margin, to_feed
 from tanaban.operators.parallel import spread
 from tanaban.schema import RAW
 
@@ -37,8 +37,10 @@ def clean_catalog(
     """Raw records (the eleven text fields plus the `order` columns) to feed rows.
 
     `keep` names order columns to return beside the feed columns (for export order)."""
-    records = clean_records(drop_missing_jan(spread(raw, *order)), origin, keep=list(order))
-    resolved = resolve_jans(records, policy=policy, order=list(order))
+    records = drop_missing_jan(spread(raw, *order)).withColumn("_raw", F.struct(*RAW))
+    # duplicates are judged on three cleaned keys; only the rows that stay are cleaned in full
+    kept = resolve_jans(dedup_keys(records, keep=[*order, "_raw"]), policy=policy, order=list(order))
+    feed = clean_records(kept.select(*keep, "_raw.*"), origin, keep=keep)
     if margin_filter:
-        resolved = keep_positive_margin(resolved)
-    return resolved.select(*keep, *to_feed(resolved).columns)
+        feed = keep_positive_margin(feed)
+    return feed.select(*keep, *to_feed(feed).columns)

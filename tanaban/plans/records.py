@@ -359,6 +359,21 @@ def publish(
     quarantine = f"{root}/rejects/run={rid}"
     reject_lines(spool).select("shard", "line_no", "line", "reject_reason").write.parquet(quarantine)
     merged = with_position(parse_records(spool, keep=SPOOL_ORDER), SPOOL_ORDER, "seq")
+    return {"rejects": quarantine, **publish_records(merged, root, rid, origin, single_file, policy, margin_filter)}
+
+
+def publish_records(
+    merged: DataFrame,
+    root: str,
+    rid: str,
+    origin: str = SITE_ORIGIN,
+    single_file: bool = False,
+    policy: str = "drop_conflicts",
+    margin_filter: bool = True,
+) -> dict:
+    """Raw records, numbered by `seq`, to a new snapshot run, the feed, its CSV and the
+    report of barcodes still duplicated."""
+    spark = merged.sparkSession
     snap_root = f"{root}/snapshot"
     write_snapshot_run(merged, snap_root, rid)
     snap = read_snapshot_table(spark, snap_root, with_seq=True)
@@ -367,7 +382,6 @@ def publish(
     report = f"{root}/duplicates/run={rid}"
     dedup.duplicates(feed.select("jan", "seq"), "jan").write.parquet(report)
     return {
-        "rejects": quarantine,
         "snapshot": snap_root,
         "csv": csv_path,
         "duplicates": report,

@@ -9,6 +9,7 @@ from tanaban.functions import clean as C
 from tanaban.functions import urls as U
 from tanaban.operators import search as S
 from tanaban.operators.incremental import pending
+from tanaban.operators.progress import progress
 from tanaban.site import SITE_ORIGIN
 from tanaban.sources.keys import key_list, ledger_keys, write_keys
 from tanaban.sources.snapshot import read_snapshot
@@ -117,13 +118,12 @@ def discover(outcomes: DataFrame, collected: DataFrame, origin: str = SITE_ORIGI
 
 def save_discovery(outcomes: DataFrame, found: DataFrame, root: str, rid: str) -> dict:
     """Save a discovery round: each worker's newly collected result URLs, and the maker
-    ledger (makers none of whose probes still need a split or a retry)."""
+    ledger (makers whose searches all have an answer, those they were split into included)."""
     collected = found.where(F.col("action") == "collect").select(F.col("url").alias("entry"))
     per_worker = _results(outcomes).select("shard", F.col("landed_url").alias("entry")).join(collected, "entry").distinct()
     urls_path = join_path(root, "collected_urls", f"run={rid}")
     write_keys(per_worker.select("shard", "entry"), urls_path, partition_by=["shard"])
-    open_makers = probe_actions(outcomes).where(F.col("action").isin("split", "retry")).select("maker").distinct()
-    done = outcomes.select("maker").distinct().join(open_makers, "maker", "left_anti")
+    done = progress(outcomes.select("maker").distinct(), outcomes).where("finished")
     makers_path = join_path(root, "maker_ledger", f"run={rid}")
     write_keys(done.select(F.col("maker").alias("entry")), makers_path)
     return {"collected_urls": urls_path, "maker_ledger": makers_path}

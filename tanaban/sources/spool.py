@@ -33,10 +33,10 @@ def read_spool_files(spark: SparkSession, path: str, shard_pattern: str = r"(?:o
 
     `shard` comes from the file's name (`output_<n>`) or, as `write_spool` writes them, its
     folder's (`shard=<n>`). `line_no` is the 0-based line position within a
-    shard, from the file name, the split offset and the position inside the split."""
+    shard over all runs, from the file's path, the split offset and the position inside the split."""
     df = spark.read.text(path).select(
         F.regexp_extract(F.col("_metadata.file_path"), shard_pattern, 1).try_cast("int").alias("shard"),
-        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").cast("binary").alias("raw"),
