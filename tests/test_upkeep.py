@@ -1,7 +1,8 @@
 """Runs that build on earlier ones keep what they promise from run to run."""
 
 from tanaban.functions.urls import without_page
-from tanaban.plans import records, upkeep
+from tanaban.plans import coverage, records, search, upkeep
+from tanaban.sources.keys import read_ledger_csv
 from tanaban.sources.snapshot import read_snapshot
 from tanaban.sources.spool import decode_spool, read_spool_files
 from tanaban.sources.tables import read_table, table_path
@@ -42,3 +43,12 @@ def test_resumed_run_is_complete(spark, tables, tmp_path):
     everything = pages.selectExpr("shard", "'url' as kind", "url").withColumn("entry", without_page(pages["url"]))
     idle = upkeep.resume_run(spool, everything, pages, str(tmp_path / "idle"))
     assert by_jan(idle["feed"]) == by_jan(records.publish_run(spark, tables))
+
+
+def test_discovery_closes_split_makers(spark, tables, tmp_path):
+    outcomes = read_table(spark, tables, "search_outcomes")
+    found = search.discover(outcomes, search._collected(spark, tables))
+    saved = search.save_discovery(outcomes, found, str(tmp_path), "1")
+    finished = coverage.maker_progress(spark, tables).where("finished").select("maker")
+    logged = finished.join(outcomes.select("maker").distinct(), "maker", "left_semi")
+    assert rows(read_ledger_csv(spark, saved["maker_ledger"]), "entry") == rows(logged, "maker")
