@@ -13,9 +13,9 @@ from tanaban.llm.rows import without
 from tanaban.llm.site_lines import split_by_frequency, trimmed
 from tanaban.sources.tables import read_table
 
-#: A line on more than this share of a site's pages is boilerplate; on fewer pages than
-#: MIN_PAGES it never is.
-MAX_RATIO, MIN_PAGES = 0.05, 10
+#: A line on more than this share of a site's pages is boilerplate. MIN_PAGES only keeps a
+#: single page's own lines from counting as such on sites of a few pages.
+MAX_RATIO, MIN_PAGES = 0.05, 2
 
 
 def drop_boilerplate(

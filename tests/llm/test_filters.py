@@ -88,6 +88,15 @@ def test_line_dedup(spark, small, documents, odd_docs, no_docs):
     assert line_dedup.drop_boilerplate(no_docs).count() == 0
 
 
+def test_menus_of_small_sites_are_dropped(spark):
+    menu = "Home | About | Contact"
+    rows = [(i, "small", f"{menu}\nonly on page {i}") for i in range(9)] + [(9, "single", f"{menu}\nall there is")]
+    got = {r["doc_id"]: r["text"].split("\n") for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert sum(menu in got[i] for i in range(9)) == 1
+    assert all(f"only on page {i}" in got[i] for i in range(9))
+    assert got[9] == [menu, "all there is"]
+
+
 def fingerprint(text):
     words = [w.encode() for w in WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))]
     grams = [b" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
