@@ -23,9 +23,9 @@ def drop_boilerplate(
 ) -> DataFrame:
     """`docs` with `text` less its boilerplate lines, and `n_dropped_lines`.
 
-    Copies of one text count as one page, and one page of each site keeps each line. Null
-    texts stay null with 0 dropped lines; blank lines stay; a null site is a site of its
-    own; repeated rows are treated alike; an empty table gives an empty one."""
+    Copies of one text count as one page, and one row of each site keeps each line, also
+    where rows or ids (`doc_id`) repeat. Null texts stay null with 0 dropped lines; blank
+    lines stay; a null site is a site of its own; an empty table gives an empty one."""
     split = split_by_frequency(docs, site, max_ratio, min_pages, trimmed)
     split = without(split, ["n_dropped_lines"])
     return split.select(

@@ -97,6 +97,17 @@ def test_menus_of_small_sites_are_dropped(spark):
     assert got[9] == [menu, "all there is"]
 
 
+def test_one_row_keeps_a_line_of_many_copies(spark):
+    menu = "Home | About | Contact"
+    for same_id in (True, False):
+        # every page has 20 copies, so the one that keeps the menu has them too
+        rows = [(i if same_id else 100 * i + k, "s", f"{menu}\nonly on page {i}") for i in range(12) for k in range(20)]
+        docs = spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(5)
+        got = line_dedup.drop_boilerplate(docs).collect()
+        assert len(got) == 240 and sum(menu in r["text"] for r in got) == 1
+        assert sum(r["n_dropped_lines"] for r in got) == 239
+
+
 def fingerprint(text):
     words = [w.encode() for w in WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))]
     grams = [b" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
