@@ -30,11 +30,6 @@ def trimmed(line: Column) -> Column:
     return F.trim(F.translate(line, "\t\r", "  "))
 
 
-def folded(line: Column) -> Column:
-    """Lower case with white space collapsed."""
-    return F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))
-
-
 def frequent_lines(docs: DataFrame, site: str, max_share: float, min_docs: int, normal: Normal) -> DataFrame:
     """`_site`, `_frequent`: array of (line hash, owner's `_page_row`) of the lines that at least
     `min_docs` and more than a share `max_share` of the site's distinct texts contain.

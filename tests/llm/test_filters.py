@@ -52,6 +52,23 @@ def test_depleted_documents_are_rejected(spark):
     assert all(r["kept"] for r in quality_rules.apply_rules(copies).collect())
 
 
+def test_a_passage_is_frequent_on_sites_of_any_size(spark):
+    passage = " ".join(f"passage{j}" for j in range(400))
+    rows = []
+    for site, size in (("small", 40), ("hot", 2000)):
+        for i in range(size):
+            own = " ".join(f"{site}{i}x{j}" for j in range(60))
+            # short lines that few documents of a large site have in common
+            short = "\n".join(f"a{i % 100}x{j} b{j} c{j} d{j}" for j in range(60)) if site == "hot" else "end"
+            rows.append((len(rows), f"{own}\n{passage if i < 12 else short}", site))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r["doc_id"]: r for r in quality_rules.apply_rules(docs).collect()}
+    for first in (0, 40):
+        assert sorted(got[first + i]["n_shared_words"] for i in range(12)) == [0] + [400] * 11
+        assert sum(got[first + i]["kept"] for i in range(12)) == 1
+    assert all(got[i]["kept"] for i in [*range(12, 40), *range(52, 2040)])
+
+
 def boilerplate(rows, max_ratio, min_pages):
     """Kept text by page, from the rule's definition."""
     pages = defaultdict(set)
