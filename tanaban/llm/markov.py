@@ -10,7 +10,8 @@ all texts, its parameters have a fixed size, and every distinct word of the corp
 - Counts of the COUNTED most frequent words travel to the tasks; the others stay a table,
   which the documents' rarer words are joined with by hash.
 - Baum-Welch: tasks compute the expected counts of their documents, a sum over all tasks
-  gives the next parameters. Only the starting point comes from a sample, of START_DOCS.
+  gives the next parameters, until the likelihood of all training documents settles. The
+  first guess is noise, so no part of the corpus shapes the states more than another.
 - The scaled forward recursion gives the exact probability of each whole sequence.
 """
 
@@ -26,11 +27,11 @@ from tanaban.sources.tables import read_table
 from tanaban.storage import stage
 
 STATES = 8
-ROUNDS = 3
+#: Training ends when a round over all documents raises their log likelihood by a smaller part.
+SETTLED = 1e-4
 OWN_WORDS, SHAPES, COUNTED = 4096, 1024, 131_072
 END = OWN_WORDS + SHAPES
 CLASSES = END + 1
-START_DOCS, START_WORDS, START_ROUNDS = 1500, 2000, 15
 #: Training sequences are cut into stretches of this length; scored ones never are.
 STRETCH = 512
 #: Positions whose state probabilities a task holds at once.
@@ -145,7 +146,8 @@ def _normal(start, moves, emitted):
 
 
 def _expected(codes, lengths, model):
-    """Expected counts (first states, moves, emissions by class) of whole sequences."""
+    """Expected counts (first states, moves, emissions by class) of whole sequences, and
+    their log likelihood."""
     first, typical, move, emit = model
     states = len(first)
     pieces = -(-lengths // STRETCH)
@@ -153,19 +155,21 @@ def _expected(codes, lengths, model):
     size = np.minimum(STRETCH, np.repeat(lengths, pieces) - number * STRETCH)
     begin = np.cumsum(size) - size
     starts, moves, emitted = np.zeros(states), np.zeros((states, states)), np.zeros((len(emit), states))
+    likelihood = 0.0
     lo = 0
     while lo < len(size):
         hi = max(lo + 1, int(np.searchsorted(begin, begin[lo] + POSITIONS)))
         part = codes[begin[lo] : begin[hi - 1] + size[hi - 1]]
         opening = number[lo:hi] == 0
         off = begin[lo:hi] - begin[lo]
-        state, moved, _ = chains.marginals(emit[part], off, size[lo:hi], np.where(opening[:, None], first, typical), move)
+        state, moved, total = chains.marginals(emit[part], off, size[lo:hi], np.where(opening[:, None], first, typical), move)
         starts += state[off[opening]].sum(axis=0)
         moves += moved
+        likelihood += total.sum()
         for s in range(states):
             emitted[:, s] += np.bincount(part, state[:, s], len(emit))
         lo = hi
-    return starts, moves, emitted
+    return starts, moves, emitted, likelihood
 
 
 def _sequences(column):
@@ -184,33 +188,30 @@ def _counting(model):
         for batch in batches:
             if batch.num_rows:
                 codes, _, lengths = _sequences(batch.column(0))
-                found = np.concatenate([x.ravel() for x in _expected(codes, lengths, model)])
+                found = np.concatenate([np.ravel(x) for x in _expected(codes, lengths, model)])
                 total = found if total is None else total + found
         if total is not None:
-            cells = np.flatnonzero(total > 1e-9)
+            cells = np.flatnonzero(abs(total) > 1e-9)
             yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(total[cells])], names=["cell", "value"])
 
     return run
 
 
-def train(encoded: DataFrame, states: int = STATES, rounds: int = ROUNDS):
-    """Model parameters after `rounds` of Baum-Welch over all rows of `encoded` (`codes`)."""
-    short = encoded.where(F.size("codes") <= START_WORDS).orderBy(F.xxhash64("codes")).limit(START_DOCS)
-    sample = short.select("codes").toArrow()["codes"].combine_chunks()
+def train(encoded: DataFrame, states: int = STATES, settled: float = SETTLED):
+    """Model parameters after Baum-Welch over all rows of `encoded` (`codes`), with as
+    many rounds as it takes until one raises the log likelihood by no more than a part `settled`."""
     noise = np.random.default_rng(SEED).random((CLASSES, states)) + 0.5
-    model = _normal(np.ones(states), np.ones((states, states)) + 20 * np.eye(states), noise)
-    if len(sample):
-        codes, _, lengths = _sequences(sample)
-        for _ in range(START_ROUNDS):
-            model = _normal(*_expected(codes, lengths, model))
-    for _ in range(rounds):
+    model, before = _normal(np.ones(states), np.ones((states, states)) + 20 * np.eye(states), noise), -np.inf
+    while True:
         cells = encoded.select("codes").mapInArrow(_counting(model), "cell int, value double")
-        total = np.zeros(states + states * states + CLASSES * states)
+        total = np.zeros(states + states * states + CLASSES * states + 1)
         summed = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()  # as many rows as parameters
         total[summed["cell"].to_numpy()] = summed["value"].to_numpy()
-        starts, moves, emitted = np.split(total, [states, states + states * states])
+        starts, moves, emitted, likelihood = np.split(total, [states, states + states * states, len(total) - 1])
         model = _normal(starts, moves.reshape(states, states), emitted.reshape(CLASSES, states))
-    return model
+        if not likelihood[0] - before > settled * abs(likelihood[0]):
+            return model
+        before = likelihood[0]
 
 
 def _scoring(model, names):
