@@ -9,6 +9,8 @@ All file operations go through Hadoop's FileSystem, so they work on HDFS or obje
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -95,6 +97,20 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+_NOTED: list[list[str]] = []
+
+
+@contextmanager
+def noted_work_tables() -> Iterator[list[str]]:
+    """Lists the work tables that `stage` writes inside the block, so that the job can remove
+    them with `remove_own` once nothing reads them any more."""
+    _NOTED.append([])
+    try:
+        yield _NOTED[-1]
+    finally:
+        _NOTED.pop()
+
+
 def stage(df, job: str):
     """Write `df` as a Parquet work table under the work root and return it read back.
 
@@ -103,6 +119,8 @@ def stage(df, job: str):
     lineage, so a lost executor never forces a recompute from the raw input."""
     spark = df.sparkSession
     path = new_job_dir(spark, f"staging/{job}")
+    for noted in _NOTED:
+        noted.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
