@@ -78,7 +78,7 @@ def _missing_nodes(parts: DataFrame, nodes: DataFrame, groups: DataFrame) -> Dat
     """For each part and step on the way from its root to the top, whether the step lies
     within the group's tree, and the digests to the left and right of the way."""
     heights = nodes.groupBy("tree").agg(F.max("level").alias("height"))
-    in_top = heights.where(F.col("tree") == TOP).select(F.col("height").alias("top_height"))
+    top_height = heights.where(F.col("tree") == TOP).select("height").scalar()
 
     def way(tree: Column, at: Column, height: Column) -> Column:
         levels = F.slice(F.sequence(F.lit(0), F.lit(63)), F.lit(1), height)
@@ -87,7 +87,7 @@ def _missing_nodes(parts: DataFrame, nodes: DataFrame, groups: DataFrame) -> Dat
     steps = F.concat(way(F.col("tree"), F.col("at"), F.col("height")), way(F.lit(TOP), F.col("place"), F.col("top_height")))
     ways = (
         parts.select("tree", "at").join(heights, "tree").join(groups.select("tree", "place"), "tree")
-        .crossJoin(F.broadcast(in_top))  # a single row
+        .withColumn("top_height", top_height)
         .select("tree", F.col("at").alias("part"), F.posexplode(steps).alias("step", "s"))
         .select("tree", "part", "step", "s.*")
     )
