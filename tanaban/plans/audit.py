@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tanaban.functions import clean as C
 from tanaban.operators.feed import dedup_keys
 from tanaban.operators.spool import spool_rejects
-from tanaban.plans.records import SPOOL_ORDER, publish_run, spool_records, spool_text
+from tanaban.plans.records import SPOOL_ORDER, clean_feed, spool_records, spool_text
 from tanaban.sources.tables import read_table
 from tanaban.storage import stage
 
@@ -65,8 +65,9 @@ def price_suspects(feed: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def suspect_prices(spark: SparkSession, tables: str) -> DataFrame:
-    """Prices of a new feed that were probably split or joined wrongly at their commas."""
-    return price_suspects(publish_run(spark, tables), read_table(spark, tables, "prior_feed"))
+    """Prices of a new feed, before it is published, that were probably split or joined wrongly
+    at their commas."""
+    return price_suspects(clean_feed(spark, tables), read_table(spark, tables, "prior_feed"))
 
 
 def recover_jans(records: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -12,11 +12,11 @@ from tanaban.operators.incremental import not_in
 from tanaban.operators.ordering import with_position
 from tanaban.operators.spool import record_line
 from tanaban.schema import RAW
+from tanaban.sources.journal import Journal, finish
 from tanaban.sources.snapshot import read_snapshot
-from tanaban.sources.keys import write_keys
 from tanaban.sources.spool import write_spool
 from tanaban.sources.tables import read_table, table_path
-from tanaban.storage import join_path, new_job_dir, run_id, stage
+from tanaban.storage import join_path, lasting_job_dir, run_id, stage
 
 PAGE_ORDER = ["page_id", "pos"]
 
@@ -117,19 +117,19 @@ def worker_lines(pages: DataFrame, known_jans: DataFrame) -> DataFrame:
 
 def capture_run(pages: DataFrame, known_jans: DataFrame, root: str, rid: str) -> dict:
     """A capture run: append each shard's new lines to its spool as cp932 (a new run
-    folder, so the previous spool stays as the backup) and record the finished page URLs
-    in each shard's ledger. A logged-out page is not finished: it has to be fetched again. Returns the lines and the paths written."""
+    folder, so the previous spool stays as the backup) and enter the finished page URLs in the
+    ledger under `root`, each once. A logged-out page is not finished: it has to be fetched
+    again. Returns the lines and the path of the spool."""
     lines = stage(worker_lines(pages, known_jans), "worker_lines")
     spool = write_spool(lines, join_path(root, "spool"), rid)
     fetched = K.classify_page(K.page_facts(pages)).where(F.col("status") != "logged_out").select("page_id")
-    finished = pages.join(fetched, "page_id", "left_semi").select("shard", F.col("url").alias("entry")).distinct()
-    ledger = join_path(root, "ledger", f"run={rid}")
-    write_keys(finished.repartition("shard").select("shard", "entry"), ledger, partition_by=["shard"])
-    return {"lines": lines, "spool": spool, "ledger": ledger}
+    finished = pages.join(fetched, "page_id", "left_semi").select("shard", F.lit("url").alias("kind"), F.col("url").alias("entry"))
+    finish(Journal(pages.sparkSession, root), finished, also={"spool": spool})
+    return {"lines": lines, "spool": spool}
 
 
 def worker_extract_to_spool(spark: SparkSession, tables: str) -> DataFrame:
-    out = capture_run(_pages(spark, tables), snapshot_jans(spark, tables), new_job_dir(spark, "capture"), run_id())
+    out = capture_run(_pages(spark, tables), snapshot_jans(spark, tables), lasting_job_dir(spark, "capture", tables), run_id())
     return out["lines"]
 
 

@@ -36,7 +36,7 @@ from tanaban.sources.snapshot import write_snapshot as write_snapshot_run
 from tanaban.sources.spool import decode_spool, write_spool
 from tanaban.sources.spool import spool_line_bytes as encode_records
 from tanaban.sources.tables import read_table, table_path
-from tanaban.storage import new_job_dir, run_id, stage
+from tanaban.storage import lasting_job_dir, new_job_dir, run_id, stage
 
 SPOOL_ORDER = ["shard", "line_no"]
 
@@ -237,7 +237,7 @@ def spool_line_bytes(spark: SparkSession, tables: str) -> DataFrame:
     snap, order = raw_order_columns(_snapshot(spark, tables))
     encoded = stage(encode_records(snap).select(*order, "line", "bytes"), "spool_lines")
     numbered = with_position(encoded, order, "line_no").withColumn("shard", F.lit(0))
-    write_spool(numbered, f"{new_job_dir(spark, 'spool')}", run_id())
+    write_spool(numbered, lasting_job_dir(spark, "spool", tables), run_id())
     return encoded.select("line", "bytes")
 
 
@@ -330,8 +330,9 @@ def maker_coverage(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def export_feed_csv(spark: SparkSession, tables: str) -> DataFrame:
-    """The lines and Shift-JIS bytes of the latest earlier feed as a published file."""
+    """Publish the latest earlier feed as one dated file; its lines and Shift-JIS bytes."""
     latest = _prior(spark, tables).where(F.col("feed_date") == F.lit(FEED_DATES[1]).cast("date"))
+    export_feed(latest, new_job_dir(spark, "export"), ["part_no", "jan"], single_file=True)
     return feed_csv_lines(latest, ["part_no", "jan"])
 
 
@@ -389,6 +390,11 @@ def publish_records(
     }
 
 
+def clean_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """The feed that `publish_run` publishes, without writing anything for readers."""
+    return clean_catalog_rows(spool_records(spark, tables), SITE_ORIGIN, SPOOL_ORDER)
+
+
 def publish_run(spark: SparkSession, tables: str) -> DataFrame:
     """Run `publish` over the spool table into a fresh job folder; return the feed."""
     return publish(spark, spool_text(spark, tables), new_job_dir(spark, "publish"))["feed"]

@@ -11,10 +11,11 @@ from tanaban.operators import search as S
 from tanaban.operators.incremental import pending
 from tanaban.operators.progress import progress
 from tanaban.site import SITE_ORIGIN
-from tanaban.sources.keys import key_list, ledger_keys, write_keys
+from tanaban.sources.journal import Journal, finish
+from tanaban.sources.keys import key_list, ledger_keys
 from tanaban.sources.snapshot import read_snapshot
 from tanaban.sources.tables import read_table, table_path
-from tanaban.storage import join_path, new_job_dir, run_id, stage
+from tanaban.storage import lasting_job_dir, stage
 
 
 def _outcomes(spark: SparkSession, tables: str) -> DataFrame:
@@ -116,23 +117,26 @@ def discover(outcomes: DataFrame, collected: DataFrame, origin: str = SITE_ORIGI
     return fresh.select("action", "url").unionByName(probes).distinct()
 
 
-def save_discovery(outcomes: DataFrame, found: DataFrame, root: str, rid: str) -> dict:
-    """Save a discovery round: each worker's newly collected result URLs, and the maker
-    ledger (makers whose searches all have an answer, those they were split into included)."""
+def finished_makers(makers: DataFrame) -> DataFrame:
+    """Ledger entries for the finished ones of `makers` (maker, finished)."""
+    return makers.where("finished").select(F.lit(None).cast("int").alias("shard"), F.lit("maker").alias("kind"), F.col("maker").alias("entry"))
+
+
+def save_discovery(outcomes: DataFrame, found: DataFrame, root: str) -> None:
+    """Enter a discovery round in the ledger under `root`: each worker's newly collected result
+    URLs (`collected`), and the makers whose searches all have an answer, those they were split
+    into included (`maker`)."""
     collected = found.where(F.col("action") == "collect").select(F.col("url").alias("entry"))
     per_worker = _results(outcomes).select("shard", F.col("landed_url").alias("entry")).join(collected, "entry").distinct()
-    urls_path = join_path(root, "collected_urls", f"run={rid}")
-    write_keys(per_worker.select("shard", "entry"), urls_path, partition_by=["shard"])
-    done = progress(outcomes.select("maker").distinct(), outcomes).where("finished")
-    makers_path = join_path(root, "maker_ledger", f"run={rid}")
-    write_keys(done.select(F.col("maker").alias("entry")), makers_path)
-    return {"collected_urls": urls_path, "maker_ledger": makers_path}
+    done = progress(outcomes.select("maker").distinct(), outcomes)
+    keys = per_worker.select("shard", F.lit("collected").alias("kind"), "entry").unionByName(finished_makers(done))
+    finish(Journal(outcomes.sparkSession, root), keys)
 
 
 def discover_searches(spark: SparkSession, tables: str) -> DataFrame:
     outcomes = _outcomes(spark, tables)
     found = stage(discover(outcomes, _collected(spark, tables)), "discovery")
-    save_discovery(outcomes, found, new_job_dir(spark, "discovery"), run_id())
+    save_discovery(outcomes, found, lasting_job_dir(spark, "discovery", tables))
     return found
 
 
@@ -150,7 +154,10 @@ def work_list(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def resume_pending(spark: SparkSession, tables: str) -> DataFrame:
-    return pending(work_list(spark, tables), _ledger(spark, tables))
+    """What is still to do. The workers' ledgers are also merged into a lasting one."""
+    ledger = _ledger(spark, tables)
+    finish(Journal(spark, lasting_job_dir(spark, "resume_pending", tables)), ledger)
+    return pending(work_list(spark, tables), ledger)
 
 
 def read_ledger(spark: SparkSession, tables: str) -> DataFrame:

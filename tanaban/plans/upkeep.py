@@ -16,7 +16,7 @@ from tanaban.operators.spool import parse_records, record_line, spool_rejects
 from tanaban.plans.catalog import raw_order_columns
 from tanaban.plans.records import SPOOL_ORDER, publish, publish_records, spool_text
 from tanaban.schema import RAW
-from tanaban.sources.keys import write_keys
+from tanaban.sources.journal import Journal, finish
 from tanaban.sources.snapshot import read_snapshot
 from tanaban.sources.spool import SPOOL_ENCODING, write_spool
 from tanaban.sources.tables import read_table, table_path
@@ -74,6 +74,7 @@ def resume_run(spool: DataFrame, ledger: DataFrame, pages: DataFrame, root: str)
     number. The cards of all other pages are appended to the spools: the lines found go
     into one run folder, which stays as the backup, and the new ones into the next.
     Searches are then added to the ledger, unless one of their pages was logged out.
+    The ledger under `root` then holds the old entries and the new ones, each once.
     Returns the paths written, all spool lines, the added ledger entries and the feed."""
     spark = spool.sparkSession
     spool = stage(spool, "spool_text")
@@ -88,11 +89,10 @@ def resume_run(spool: DataFrame, ledger: DataFrame, pages: DataFrame, root: str)
     open_searches = todo.join(lost, "page_id", "left_semi").select("shard", "entry").distinct()
     done = todo.select("shard", "entry").distinct().join(open_searches, ["shard", "entry"], "left_anti")
     done = stage(done.select("shard", F.lit("url").alias("kind"), "entry"), "finished_searches")
-    entries = join_path(root, "ledger", f"run={run_id()}")
-    write_keys(done.select("shard", "entry"), entries, partition_by=["shard"])
+    finish(Journal(spark, root), ledger.select("shard", "kind", "entry").unionByName(done))
 
     lines = spool.select(*SPOOL_ORDER, "line").unionByName(added)
-    return {"spool": spools, "ledger": entries, "lines": lines, "finished": done, **publish(spark, lines, root)}
+    return {"spool": spools, "lines": lines, "finished": done, **publish(spark, lines, root)}
 
 
 def resume_interrupted_run(spark: SparkSession, tables: str) -> DataFrame:

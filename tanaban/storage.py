@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -48,9 +49,20 @@ def run_id(now: datetime | None = None) -> str:
     return now.strftime("%Y%m%d%H%M%S%f")
 
 
+def new_run_name() -> str:
+    """A run name that no other run has, even one of the same microsecond."""
+    return f"{run_id()}-{uuid.uuid4().hex[:8]}"
+
+
 def new_job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` under the work root."""
-    return f"{work_root(spark)}/{job}/{run_id()}-{uuid.uuid4().hex[:8]}"
+    return f"{work_root(spark)}/{job}/{new_run_name()}"
+
+
+def lasting_job_dir(spark: SparkSession, job: str, tables: str) -> str:
+    """The folder in which every run of `job` over the same folder of tables finds what the
+    runs before it left."""
+    return f"{work_root(spark)}/{job}/{sha256(tables.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -79,6 +91,26 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isFile())
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that must not exist yet."""
+    fs, p = _fs(spark, path)
+    stream = fs.create(p, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)

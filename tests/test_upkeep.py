@@ -2,7 +2,7 @@
 
 from tanaban.functions.urls import without_page
 from tanaban.plans import coverage, records, search, upkeep
-from tanaban.sources.keys import read_ledger_csv
+from tanaban.sources.journal import Journal, finished_keys
 from tanaban.sources.snapshot import read_snapshot
 from tanaban.sources.spool import decode_spool, read_spool_files
 from tanaban.sources.tables import read_table, table_path
@@ -48,7 +48,9 @@ def test_resumed_run_is_complete(spark, tables, tmp_path):
 def test_discovery_closes_split_makers(spark, tables, tmp_path):
     outcomes = read_table(spark, tables, "search_outcomes")
     found = search.discover(outcomes, search._collected(spark, tables))
-    saved = search.save_discovery(outcomes, found, str(tmp_path), "1")
+    for _ in range(2):
+        search.save_discovery(outcomes, found, str(tmp_path))
+    ledger = finished_keys(Journal(spark, str(tmp_path)), "maker")
     finished = coverage.maker_progress(spark, tables).where("finished").select("maker")
     logged = finished.join(outcomes.select("maker").distinct(), "maker", "left_semi")
-    assert rows(read_ledger_csv(spark, saved["maker_ledger"]), "entry") == rows(logged, "maker")
+    assert rows(ledger, "entry") == rows(logged, "maker")
