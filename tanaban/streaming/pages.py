@@ -4,13 +4,6 @@
 as `plans.pages.extract` (one HTML parse per page, native field logic, anti-join
 against known barcodes). Pages whose HTML cannot be parsed go to a quarantine folder
 with the reason instead of failing the stream.
-
-`first_seen` keeps only the first card of each raw barcode across the whole stream. It
-extracts the cards itself, so that "first" follows the order in which pages arrive, however
-they are dealt into batches. Its state is a Parquet table of barcodes seen per batch; a batch is compared only with the
-state of earlier batches, so replaying a batch after a crash gives the same rows. Every
-`COMPACT_EVERY` batches the state is also written compacted (`upto=<id>`), so a batch
-reads the latest complete compaction plus the few batch folders after it.
 """
 
 from __future__ import annotations
@@ -19,19 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tanaban.operators import cards as K
-from tanaban.operators.dedup import first_per_key
 from tanaban.operators.incremental import not_in
 from tanaban.schema import RAW
-from tanaban.storage import exists, join_path, list_dirs, stream_source_path
-from tanaban.streaming.sinks import read_batches, run_available, write_batch
+from tanaban.storage import join_path, stream_source_path
+from tanaban.streaming.sinks import run_available, write_batch
 
 PAGE_ORDER = ["page_id", "pos"]
-COMPACT_EVERY = 50
 #: Bytes of page files in one micro-batch.
 BATCH_BYTES = 64 << 30
 
 
-def _arriving(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None) -> DataFrame:
+def arriving_pages(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None) -> DataFrame:
     """The stream of pages that arrive under `source`, in batches of bounded size."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -41,7 +32,8 @@ def _arriving(spark: SparkSession, source: str, schema, max_files_per_trigger: i
     return reader.parquet(stream_source_path(spark, source)).select("page_id", "html")
 
 
-def _new_records(cards: DataFrame, known_jans: DataFrame) -> DataFrame:
+def new_records(cards: DataFrame, known_jans: DataFrame) -> DataFrame:
+    """Orderable, complete cards whose raw barcode is not known."""
     return not_in(K.orderable_records(K.card_fields(cards)), known_jans, "jan").select("page_id", "pos", *RAW)
 
 
@@ -59,12 +51,12 @@ def ingest_pages(
     Calling it again with the same `out_root` resumes after the last finished batch."""
     records_root = join_path(out_root, "records")
     rejects_root = join_path(out_root, "rejects")
-    pages = _arriving(spark, source, schema, max_files_per_trigger)
+    pages = arriving_pages(spark, source, schema, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         cards = K.explode_cards(batch).persist()
         try:
-            write_batch(_new_records(cards, known_jans), records_root, batch_id)
+            write_batch(new_records(cards, known_jans), records_root, batch_id)
             broken = cards.where(F.col("parse_error").isNotNull()).select(
                 "page_id", F.col("parse_error").alias("reject_reason")
             )
@@ -80,63 +72,3 @@ def ingest_pages(
     )
     run_available(query)
     return {"records": records_root, "rejects": rejects_root}
-
-
-def first_seen(
-    spark: SparkSession,
-    source: str,
-    schema,
-    known_jans: DataFrame,
-    out_root: str,
-    max_files_per_trigger: int | None = None,
-    compact_every: int = COMPACT_EVERY,
-) -> str:
-    """Drain the pages that have arrived under `source` and append only the first card of each
-    raw barcode ever seen, unless it is among `known_jans`; cards with a null barcode always
-    pass. Pages arrive in `page_id` order. Returns the output folder."""
-    out = join_path(out_root, "first_seen")
-    state = join_path(out_root, "seen_jans")
-    compacted = join_path(out_root, "seen_jans_compact")
-
-    def seen_before(batch_id: int) -> DataFrame | None:
-        done = [
-            int(d.split("=", 1)[1])
-            for d in list_dirs(spark, compacted)
-            if d.startswith("upto=") and exists(spark, join_path(compacted, d, "_SUCCESS"))
-        ]
-        upto = max((m for m in done if m < batch_id), default=None)
-        newer = read_batches(spark, state, before=batch_id, after=upto)
-        if upto is None:
-            return newer
-        base = spark.read.parquet(join_path(compacted, f"upto={upto}"))
-        return base if newer is None else base.unionByName(newer)
-
-    stream = _arriving(spark, source, schema, max_files_per_trigger)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        cards = _new_records(K.explode_cards(batch), known_jans).persist()
-        firsts = first_per_key(cards.where(F.col("jan").isNotNull()), ["jan"], PAGE_ORDER)
-        seen = seen_before(batch_id)
-        if seen is not None:
-            firsts = not_in(firsts, seen, "jan")
-        firsts = firsts.persist()
-        try:
-            write_batch(firsts.unionByName(cards.where(F.col("jan").isNull())), out, batch_id)
-            write_batch(firsts.select("jan"), state, batch_id)
-            if batch_id > 0 and batch_id % compact_every == 0:
-                current = read_batches(spark, state, before=batch_id + 1, after=batch_id - 1)
-                prior = seen_before(batch_id)
-                merged = current if prior is None else prior.unionByName(current)
-                merged.select("jan").distinct().write.mode("overwrite").parquet(join_path(compacted, f"upto={batch_id}"))
-        finally:
-            firsts.unpersist()
-            cards.unpersist()
-
-    query = (
-        stream.writeStream.foreachBatch(each_batch)
-        .option("checkpointLocation", join_path(out_root, "first_seen_checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(query)
-    return out

@@ -9,7 +9,8 @@ from tanaban.operators import cards as K
 from tanaban.plans.pages import extract
 from tanaban.plans.search import probe_actions
 from tanaban.schema import RAW
-from tanaban.streaming.pages import first_seen, ingest_pages
+from tanaban.streaming.first_seen import first_seen
+from tanaban.streaming.pages import ingest_pages
 from tanaban.streaming.probes import COUNTS, crawl_health, stream_crawl_health, stream_probe_actions
 from tanaban.streaming.sinks import read_batches
 from tanaban.streaming.spool import ingest_spool
@@ -61,13 +62,15 @@ def test_first_seen_in_any_batches(spark, tables, tmp_path):
     os.makedirs(src)
     _split(pages, stage, 4, "page_id")
     _arrive(src, stage, ["part0"])
-    first_seen(spark, src, pages.schema, known, out, compact_every=1)
+    first_seen(spark, src, pages.schema, known, out)
     _arrive(src, stage, ["part1", "part2", "part3"])
-    first = read_batches(spark, first_seen(spark, src, pages.schema, known, out, max_files_per_trigger=1, compact_every=1))
-    assert len([d for d in os.listdir(os.path.join(out, "seen_jans_compact")) if d.startswith("upto=")]) >= 2
+    first = first_seen(spark, src, pages.schema, known, out, max_files_per_trigger=1)
+    assert first_seen(spark, src, pages.schema, known, out).count() == first.count()  # nothing new
     assert first.count() == first.select("jan").distinct().count()
     want = extract(K.card_fields(K.explode_cards(pages)), known)
     w = want.groupBy("jan").agg(F.min(F.struct("page_id", "pos")).alias("f")).select("f.page_id", "f.pos")
+    at_once = first_seen(spark, src, pages.schema, known, str(tmp_path / "once"))
+    assert at_once.exceptAll(first).count() == 0 and at_once.count() == first.count()
     assert first.select("page_id", "pos").exceptAll(w).count() == 0 and w.exceptAll(first.select("page_id", "pos")).count() == 0
 
 
