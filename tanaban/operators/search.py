@@ -3,15 +3,15 @@
 The catalogue site lists at most a capped number of hits per search, so a maker's
 products are reached through ever narrower searches: maker, then price band, then the
 first character of the part number, then a kana keyword, then narrower price bands.
-Here that plan is computed as set operations over recorded probe outcomes; child probes
-are generated with native array expressions and `explode`, no Python per row.
+Here that plan is computed as set operations over recorded probe outcomes; child probes come
+from a join with a small table of facets.
 """
 
 from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PRICE_CEILING = 10_000_000
@@ -65,92 +65,56 @@ def probe_level(lo: Column, part_char: Column, kana: Column) -> Column:
     )
 
 
-_CHILD = "struct<action:string,maker:string,lo:bigint,hi:bigint,part_char:string,kana:string>"
+def _facets(spark: SparkSession) -> DataFrame:
+    """What an over-full search is split by at each level: a row for each child (93 in all)."""
+    rows = [f"('maker', {lo}L, {hi}L, null, null, null)" for lo, hi in PRICE_BANDS]
+    rows += [f"('band', null, null, '{c}', null, null)" for c in PART_CHARACTERS]
+    rows += [f"('character', null, null, null, '{k}', null)" for k in KANA]
+    rows += [f"('kana', null, null, null, null, {upper})" for upper in ("false", "true")]
+    return spark.sql(f"SELECT * FROM VALUES {', '.join(rows)} AS facets(by, _lo, _hi, _part, _kana, _upper)")
 
 
-def _child(action, maker, lo, hi, part_char, kana) -> Column:
-    def lit(v, t):
-        return v if isinstance(v, Column) else F.lit(v).cast(t)
-
-    return F.struct(
-        lit(action, "string").alias("action"),
-        lit(maker, "string").alias("maker"),
-        lit(lo, "long").alias("lo"),
-        lit(hi, "long").alias("hi"),
-        lit(part_char, "string").alias("part_char"),
-        lit(kana, "string").alias("kana"),
-    )
-
-
-def band_children(maker, part_char, kana, bands=PRICE_BANDS) -> Column:
-    return F.array(*[_child("split", maker, F.lit(lo).cast("long"), F.lit(hi).cast("long"), part_char, kana) for lo, hi in bands])
-
-
-def facet_children(maker, lo, hi, part_char, kana, level: str) -> Column:
-    if level == "band":
-        return F.array(*[_child("split", maker, lo, hi, F.lit(c), kana) for c in PART_CHARACTERS])
-    return F.array(*[_child("split", maker, lo, hi, part_char, F.lit(k)) for k in KANA])
+def _with_children(searches: DataFrame, by: Column) -> DataFrame:
+    """`searches` with the fields of their children: one row for each child if `by` names a
+    level, else the search itself."""
+    joined = searches.withColumn("by", by).join(F.broadcast(_facets(searches.sparkSession)), "by", "left")
+    lo, hi, h = F.col("lo"), F.col("hi"), split_point(F.col("lo"), F.col("hi"))
+    band, half = F.col("by") == "maker", F.col("by") == "kana"
+    fields = {
+        "lo": F.when(band, F.col("_lo")).when(half & F.col("_upper"), h + 1).otherwise(lo),
+        "hi": F.when(band, F.col("_hi")).when(half & ~F.col("_upper"), h).otherwise(hi),
+        "part_char": F.when(F.col("by") == "band", F.col("_part")).otherwise(F.col("part_char")),
+        "kana": F.when(F.col("by") == "character", F.col("_kana")).otherwise(F.col("kana")),
+    }
+    return joined.select("by", *[fields.get(c, F.col(c)).alias(c) for c in searches.columns])
 
 
-def halves(maker, lo, hi, part_char, kana) -> Column:
-    h = split_point(lo, hi)
-    return F.array(
-        _child("split", maker, lo, h, part_char, kana),
-        _child("split", maker, h + 1, hi, part_char, kana),
-    )
-
-
-def next_actions(
-    outcome: Column, is_result: Column, maker: Column, lo: Column, hi: Column, part_char: Column, kana: Column
-) -> Column:
-    """Array of (action, child probe) for one recorded probe outcome.
+def next_probes(outcomes: DataFrame, is_result: Column) -> DataFrame:
+    """`outcomes` with the `action` that follows from each, and for splits the child searches
+    in place of the search.
 
     ok -> collect (or error when the landed URL is not a result list); empty -> none;
     logged_out or unrecorded -> retry; too_many -> split by the next facet, or, at kana
     level, halve the band (overflow once it is 10 yen wide or less)."""
-    level = probe_level(lo, part_char, kana)
-
-    def own(action):
-        return F.array(_child(action, maker, lo, hi, part_char, kana))
-
-    too_many = (
-        F.when(level == "maker", band_children(maker, part_char, kana))
-        .when(level == "band", facet_children(maker, lo, hi, part_char, kana, "band"))
-        .when(level == "character", facet_children(maker, lo, hi, part_char, kana, "character"))
-        .when(F.coalesce(hi - lo <= NARROWEST_WIDTH, F.lit(True)), own("overflow"))
-        .otherwise(halves(maker, lo, hi, part_char, kana))
-    )
-    return (
-        F.when(outcome == "ok", F.when(is_result, own("collect")).otherwise(own("error")))
-        .when(outcome == "empty", own("none"))
-        .when(outcome == "too_many", too_many)
-        .otherwise(own("retry"))
+    level = probe_level(F.col("lo"), F.col("part_char"), F.col("kana"))
+    outcome = F.col("outcome")
+    narrow = (level == "kana") & F.coalesce(F.col("hi") - F.col("lo") <= NARROWEST_WIDTH, F.lit(True))
+    action = (
+        F.when(F.col("by").isNotNull(), "split")
+        .when(outcome == "ok", F.when(is_result, "collect").otherwise("error"))
+        .when(outcome == "empty", "none")
+        .when(outcome == "too_many", "overflow")
+        .otherwise("retry")
     )
-
-
-def next_probes(outcomes: DataFrame, is_result: Column) -> DataFrame:
-    """One row per (probe, resulting action or child probe)."""
-    acts = next_actions(
-        F.col("outcome"), is_result, F.col("maker"), F.col("lo"), F.col("hi"), F.col("part_char"), F.col("kana")
-    )
-    return outcomes.select("probe_id", F.inline(acts))
+    return _with_children(outcomes, F.when((outcome == "too_many") & ~narrow, level)).withColumn("action", action).drop("by")
 
 
 def expand_facets(outcomes: DataFrame) -> DataFrame:
     """Children of over-full probes: at band level (a band, no character) one per part
     character (36); at character level (a character, no kana) one per kana (46)."""
     lo, pc, kana = F.col("lo"), F.col("part_char"), F.col("kana")
-    band_level = lo.isNotNull() & pc.isNull()
-    char_level = pc.isNotNull() & kana.isNull()
-    args = (F.col("maker"), lo, F.col("hi"), pc, kana)
-    kids = F.when(band_level, facet_children(*args, level="band")).when(
-        char_level, facet_children(*args, level="character")
-    )
-    return (
-        outcomes.where((F.col("outcome") == "too_many") & (band_level | char_level))
-        .select("probe_id", F.inline(kids))
-        .drop("action")
-    )
+    by = F.when(lo.isNotNull() & pc.isNull(), "band").when(pc.isNotNull() & kana.isNull(), "character")
+    return _with_children(outcomes.where("outcome = 'too_many'"), by).where("by is not null").drop("by")
 
 
 def refine_band(outcomes: DataFrame) -> DataFrame:

@@ -91,17 +91,7 @@ def next_probes(spark: SparkSession, tables: str) -> DataFrame:
 def discover(outcomes: DataFrame, collected: DataFrame, origin: str = SITE_ORIGIN) -> DataFrame:
     """One discovery round: result URLs to collect (minus those already collected, by
     canonical form) and the search URLs of the child probes to try next."""
-    base = outcomes.select(
-        "probe_id",
-        "landed_url",
-        F.inline(
-            S.next_actions(
-                F.col("outcome"),
-                U.is_result_url(F.col("landed_url")),
-                F.col("maker"), F.col("lo"), F.col("hi"), F.col("part_char"), F.col("kana"),
-            )
-        ),
-    )
+    base = S.next_probes(outcomes, U.is_result_url(F.col("landed_url")))
     collect = (
         base.where(F.col("action") == "collect")
         .select(F.lit("collect").alias("action"), F.col("landed_url").alias("url"))
