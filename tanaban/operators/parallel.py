@@ -20,4 +20,4 @@ def spread(df: DataFrame, *keys: str, partitions: int | None = None) -> DataFram
     without, round-robin, which Spark makes deterministic by sorting whole rows first, so
     keys are preferred for wide rows such as HTML pages."""
     partitions = partitions or int(df.sparkSession.conf.get(PARTITIONS_CONF, "0"))
-    return df.repartition(partitions, *keys) if partitions and not df.isStreaming else df
+    return df.repartition(partitions, *keys) if partitions else df

@@ -108,8 +108,10 @@ def spool_rejects(lines: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
-def parse_records(lines: DataFrame, line: str = "line", keep: tuple = ()) -> DataFrame:
-    """Accepted lines as the eleven raw fields plus `repaired` (more than two price tokens).
+def parse_lines(lines: DataFrame, line: str = "line", keep: tuple = ()) -> DataFrame:
+    """All lines in one pass: the eleven raw fields, `repaired` (more than two price tokens) and
+    `reject_reason`. Lines with a reason are not records; they keep their text in `line`, which
+    is null for the others.
 
     `keep` names input columns (such as shard and line_no) to carry along."""
     t = F.col("_tok")
@@ -131,16 +133,22 @@ def parse_records(lines: DataFrame, line: str = "line", keep: tuple = ()) -> Dat
     }
     return (
         split_lines(lines, line)
-        .where(F.col("reject_reason").isNull())
         .withColumn("_prices", price_tokens(t, i))
         .select(
             *[F.col(k) for k in keep],
             *[fields[c].alias(c) for c in RAW],
             (F.size(p) > 2).alias("repaired"),
+            "reject_reason",
+            F.when(F.col("reject_reason").isNotNull(), F.col(line)).alias("line"),
         )
     )
 
 
+def parse_records(lines: DataFrame, line: str = "line", keep: tuple = ()) -> DataFrame:
+    """The records among `lines`, without reason and text; see `parse_lines`."""
+    return parse_lines(lines, line, keep).where("reject_reason is null").drop("reject_reason", "line")
+
+
 def price_split(lines: DataFrame, line: str = "line", keep: tuple = ()) -> DataFrame:
     """For accepted lines: the price tokens and the list price and cost rebuilt from them."""
     p = F.col("price_tokens")

@@ -6,7 +6,7 @@ Spool order is (shard, line_no); it defines 'first' everywhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tanaban.functions import clean as C
@@ -24,7 +24,7 @@ from tanaban.operators.incremental import feed_changes as changed_rows
 from tanaban.operators.incremental import feed_diff
 from tanaban.operators.incremental import price_changes as changed_prices
 from tanaban.operators.ordering import with_position
-from tanaban.operators.spool import parse_records, price_split
+from tanaban.operators.spool import parse_lines, parse_records, price_split
 from tanaban.operators.spool import spool_rejects as reject_lines
 from tanaban.plans.catalog import clean_catalog as clean_catalog_rows
 from tanaban.plans.catalog import raw_order_columns
@@ -36,7 +36,7 @@ from tanaban.sources.snapshot import write_snapshot as write_snapshot_run
 from tanaban.sources.spool import decode_spool, write_spool
 from tanaban.sources.spool import spool_line_bytes as encode_records
 from tanaban.sources.tables import read_table, table_path
-from tanaban.storage import lasting_job_dir, new_job_dir, run_id, stage
+from tanaban.storage import lasting_job_dir, new_job_dir, own_work_tables, run_id, stage
 
 SPOOL_ORDER = ["shard", "line_no"]
 
@@ -71,7 +71,8 @@ def repair_prices(spark: SparkSession, tables: str) -> DataFrame:
 
 def merged_records(spark: SparkSession, tables: str) -> DataFrame:
     """All accepted records with seq = 0-based rank of (shard, line_no)."""
-    return with_position(spool_records(spark, tables), SPOOL_ORDER, "seq")
+    # numbering reads its input twice: decode and parse the lines once before
+    return with_position(stage(spool_records(spark, tables), "spool_records"), SPOOL_ORDER, "seq")
 
 
 def merge_shards(spark: SparkSession, tables: str) -> DataFrame:
@@ -352,15 +353,20 @@ def publish(
     Quarantines rejected lines, writes the merged raw records as a new snapshot run,
     cleans the snapshot as written into the feed and exports the dated Shift-JIS CSV (as
     ordered parts under that name; `single_file=True` writes one file from one task).
-    Nothing is written before the whole input has been read into the snapshot. Returns
+    Every line is decoded and parsed once, and work tables are removed at the end. Returns
     the paths written (including the report of barcodes still duplicated in the feed,
-    expected empty) and the feed."""
+    expected empty), the number of `records` and of lines `rejected`, and the feed."""
     rid = run_id()
-    spool = stage(spool, "spool_text")
-    quarantine = f"{root}/rejects/run={rid}"
-    reject_lines(spool).select("shard", "line_no", "line", "reject_reason").write.parquet(quarantine)
-    merged = with_position(parse_records(spool, keep=SPOOL_ORDER), SPOOL_ORDER, "seq")
-    return {"rejects": quarantine, **publish_records(merged, root, rid, origin, single_file, policy, margin_filter)}
+    counts = Observation()
+    rejected = F.col("reject_reason").isNotNull()
+    with own_work_tables(spark):
+        parsed = parse_lines(spool, keep=SPOOL_ORDER).observe(counts, F.count_if(~rejected).alias("records"), F.count_if(rejected).alias("rejected"))
+        parsed = stage(parsed, "spool_records")
+        quarantine = f"{root}/rejects/run={rid}"
+        parsed.where(rejected).select(*SPOOL_ORDER, "line", "reject_reason").write.parquet(quarantine)
+        merged = with_position(parsed.where(~rejected).select(*SPOOL_ORDER, *RAW), SPOOL_ORDER, "seq")
+        out = publish_records(merged, root, rid, origin, single_file, policy, margin_filter)
+    return {"rejects": quarantine, **counts.get, **out}
 
 
 def publish_records(
@@ -378,7 +384,9 @@ def publish_records(
     snap_root = f"{root}/snapshot"
     write_snapshot_run(merged, snap_root, rid)
     snap = read_snapshot_table(spark, snap_root, with_seq=True)
-    feed = stage(clean_catalog_rows(snap, origin, ["seq"], policy=policy, margin_filter=margin_filter, keep=["seq"]), "feed")
+    feed_path = f"{root}/feed/run={rid}"
+    clean_catalog_rows(snap, origin, ["seq"], policy=policy, margin_filter=margin_filter, keep=["seq"]).write.parquet(feed_path)
+    feed = spark.read.parquet(feed_path)
     csv_path = export_feed(feed, root, ["seq"], single_file=single_file)
     report = f"{root}/duplicates/run={rid}"
     dedup.duplicates(feed.select("jan", "seq"), "jan").write.parquet(report)

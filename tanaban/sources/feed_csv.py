@@ -64,9 +64,12 @@ def export_feed(
     when: datetime | None = None,
     single_file: bool = False,
     encoding: str = FEED_ENCODING,
+    lead: dict[str, str] | None = None,
 ) -> str:
     """Write the feed file under `root`; returns its path.
 
+    `lead` names columns to write before those of the feed, with their headers.
+
     The lines are written in `line_no` order through the text writer with CRLF ends;
     parts are named in line order.
     With `single_file` the result is exactly `root/csv/YYYYMMDD/HHMMSSffffff.csv`
@@ -75,8 +78,9 @@ def export_feed(
     when = when or datetime.now(timezone.utc)
     target = join_path(root, "csv", when.strftime("%Y%m%d"), when.strftime("%H%M%S%f") + ".csv")
     # The header sorts first (_k = 0), rows follow in `order`; writing needs no line numbers.
-    body = feed.select(F.lit(1).alias("_k"), *order, _line(_flag_words(feed)).alias("line"))
-    header = feed.sparkSession.createDataFrame([(0, ",".join(FEED_HEADERS))], "_k int, line string")
+    lead = lead or {}
+    body = feed.select(F.lit(1).alias("_k"), *order, _line([*map(F.col, lead), *_flag_words(feed)]).alias("line"))
+    header = feed.sparkSession.createDataFrame([(0, ",".join([*lead.values(), *FEED_HEADERS]))], "_k int, line string")
     lines = body.unionByName(header, allowMissingColumns=True)
     keys = ["_k", *order]
     value = encode_text(F.col("line"), encoding).cast("string").alias("value")

@@ -143,6 +143,18 @@ def noted_work_tables() -> Iterator[list[str]]:
         _NOTED.pop()
 
 
+@contextmanager
+def own_work_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes the work tables written inside the block at its end, whether it fails or not.
+    What the block returns must not read them."""
+    with noted_work_tables() as written:
+        try:
+            yield
+        finally:
+            for path in written:
+                remove_own(spark, path)
+
+
 def stage(df, job: str):
     """Write `df` as a Parquet work table under the work root and return it read back.
 
