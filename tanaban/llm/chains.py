@@ -12,48 +12,57 @@ def in_step(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, len(lengths) - np.searchsorted(lengths[order][::-1], steps, side="right")
 
 
+def _laid_out(offsets: np.ndarray, lengths: np.ndarray):
+    """The positions of all sequences by step, the longest sequence first in each, so that a
+    step is one slice; and the bounds of these slices."""
+    order, active = in_step(lengths)
+    ends = np.cumsum(active)
+    step = np.repeat(np.arange(len(active)), active)
+    rank = np.arange(len(step)) - (ends - active)[step]
+    return order, offsets[order][rank] + step, list(zip((ends - active).tolist(), ends.tolist()))
+
+
 def marginals(emit: np.ndarray, offsets: np.ndarray, lengths: np.ndarray, start: np.ndarray, move: np.ndarray):
     """State probabilities of each position, expected moves between states, and the log of
     each sequence's total weight.
 
     `emit` has a row of state weights for each position of all sequences, which begin at
     `offsets` and have at least one position; `start` has a row for each sequence."""
-    order, active = in_step(lengths)
-    off = offsets[order]
-    state, scale = np.empty_like(emit), np.empty(len(emit))
-    a = start[order]
-    for t, n in enumerate(active):
-        at = off[:n] + t
-        a = (a[:n] @ move if t else a) * emit[at]
-        s = a.sum(axis=1)
-        a /= s[:, None]
-        state[at], scale[at] = a, s
+    order, at, slices = _laid_out(offsets, lengths)
+    weight = np.ascontiguousarray(emit[at].T)
+    state, scale = np.empty_like(weight), np.empty(len(emit))
+    a = start[order].T
+    for lo, hi in slices:
+        a = (move.T @ a[:, : hi - lo] if lo else a) * weight[:, lo:hi]
+        s = a.sum(axis=0)
+        a /= s
+        state[:, lo:hi], scale[lo:hi] = a, s
+    weight /= scale
     moves = np.zeros_like(move)
-    b = None
-    for t in range(len(active) - 1, -1, -1):
-        at = off[: active[t]] + t
-        now = np.ones((len(at), emit.shape[1]))
-        if b is not None:
-            going, following = at[: len(b)], at[: len(b)] + 1
-            u = emit[following] * b / scale[following, None]
-            now[: len(b)] = u @ move.T
-            moves += state[going].T @ u
-        b = now
-        state[at] *= b
-    return state, moves * move, np.add.reduceat(np.log(scale), offsets)
+    following = np.empty((len(move), 0))
+    for lo, hi in reversed(slices):
+        n = following.shape[1]
+        moves += state[:, lo : lo + n] @ following.T
+        b = move @ following
+        state[:, lo : lo + n] *= b
+        following = weight[:, lo:hi]
+        following[:, :n] *= b
+    found, scales = np.empty_like(emit), np.empty(len(emit))
+    found[at], scales[at] = state.T, scale
+    return found, moves * move, np.add.reduceat(np.log(scales), offsets)
 
 
 def log_likelihood(codes: np.ndarray, offsets: np.ndarray, lengths: np.ndarray, start: np.ndarray, move: np.ndarray, emit: np.ndarray):
     """Natural log of each whole sequence's probability; `emit` has a row for each code."""
-    order, active = in_step(lengths)
-    off = offsets[order]
-    total = np.zeros(len(order))
-    a = np.broadcast_to(start, (len(order), len(start)))
-    for t, n in enumerate(active):
-        a = (a[:n] @ move if t else a) * emit[codes[off[:n] + t]]
-        s = a.sum(axis=1)
-        a /= s[:, None]
-        total[:n] += np.log(s)
+    order, at, slices = _laid_out(offsets, lengths)
+    codes = codes[at]
+    total, weight = np.zeros(len(order)), np.ascontiguousarray(emit.T)
+    a = np.broadcast_to(start[:, None], (len(start), len(order)))
+    for lo, hi in slices:
+        a = (move.T @ a[:, : hi - lo] if lo else a) * weight[:, codes[lo:hi]]
+        s = a.sum(axis=0)
+        a /= s
+        total[: hi - lo] += np.log(s)
     out = np.empty(len(order))
     out[order] = total
     return out

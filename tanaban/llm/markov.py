@@ -9,14 +9,17 @@ all texts, its parameters have a fixed size, and every distinct word of the corp
 - Word counts of all training documents are summed in tasks before they are shuffled.
 - Counts of the COUNTED most frequent words travel to the tasks; the others stay a table,
   which the documents' rarer words are joined with by hash.
-- Baum-Welch: tasks compute the expected counts of their documents, a sum over all tasks
-  gives the next parameters, until the likelihood of all training documents settles. The
-  first guess is noise, so no part of the corpus shapes the states more than another.
+- Baum-Welch: tasks compute the expected counts of their documents and sum them up. The
+  training documents come in blocks; after each block its new counts replace its old ones in
+  the total, which gives the next parameters at once. So all documents count equally, and a
+  few passes over them suffice until their likelihood settles. The first guess is noise.
 - The scaled forward recursion gives the exact probability of each whole sequence.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +30,9 @@ from tanaban.sources.tables import read_table
 from tanaban.storage import stage
 
 STATES = 8
-#: Training ends when a round over all documents raises their log likelihood by a smaller part.
-SETTLED = 1e-4
+#: Blocks that the training documents come in, and the part of their log likelihood that a
+#: pass over all of them must gain for another one to follow.
+BLOCKS, SETTLED = 8, 1e-3
 OWN_WORDS, SHAPES, COUNTED = 4096, 1024, 131_072
 END = OWN_WORDS + SHAPES
 CLASSES = END + 1
@@ -197,21 +201,31 @@ def _counting(model):
     return run
 
 
-def train(encoded: DataFrame, states: int = STATES, settled: float = SETTLED):
-    """Model parameters after Baum-Welch over all rows of `encoded` (`codes`), with as
-    many rounds as it takes until one raises the log likelihood by no more than a part `settled`."""
+def blocks_of(encoded: DataFrame, most: int = BLOCKS) -> list[DataFrame]:
+    """The rows of a written table in up to `most` parts, each of which reads its own files."""
+    files = sorted(encoded.inputFiles())
+    reader = encoded.sparkSession.read.schema(encoded.schema)
+    return [reader.parquet(*files[i::most]) for i in range(min(most, len(files)))]
+
+
+def train(blocks: Sequence[DataFrame], states: int = STATES, settled: float = SETTLED):
+    """Model parameters after Baum-Welch over all rows of `blocks` (`codes`), with as many
+    passes as it takes until one raises the log likelihood by no more than a part `settled`."""
     noise = np.random.default_rng(SEED).random((CLASSES, states)) + 0.5
     model, before = _normal(np.ones(states), np.ones((states, states)) + 20 * np.eye(states), noise), -np.inf
+    found = np.zeros((len(blocks), states + states * states + CLASSES * states + 1))
     while True:
-        cells = encoded.select("codes").mapInArrow(_counting(model), "cell int, value double")
-        total = np.zeros(states + states * states + CLASSES * states + 1)
-        summed = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()  # as many rows as parameters
-        total[summed["cell"].to_numpy()] = summed["value"].to_numpy()
-        starts, moves, emitted, likelihood = np.split(total, [states, states + states * states, len(total) - 1])
-        model = _normal(starts, moves.reshape(states, states), emitted.reshape(CLASSES, states))
-        if not likelihood[0] - before > settled * abs(likelihood[0]):
+        for own, block in zip(found, blocks):
+            cells = block.select("codes").mapInArrow(_counting(model), "cell int, value double")
+            summed = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()  # as many rows as parameters
+            own[:] = 0
+            own[summed["cell"].to_numpy()] = summed["value"].to_numpy()
+            starts, moves, emitted, _ = np.split(found.sum(axis=0), [states, states + states * states, found.shape[1] - 1])
+            model = _normal(starts, moves.reshape(states, states), emitted.reshape(CLASSES, states))
+        likelihood = found[:, -1].sum()
+        if not likelihood - before > settled * abs(likelihood):
             return model
-        before = likelihood[0]
+        before = likelihood
 
 
 def _scoring(model, names):
@@ -249,7 +263,7 @@ def score_texts(docs: DataFrame, training: str = "training") -> DataFrame:
         encoded.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word")
         .groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("rare_log"), F.count(F.lit(1)).alias("rare_known"))
     )
-    model = train(encoded.where("training"))
+    model = train([block.where("training") for block in blocks_of(encoded)])
     names = ["row", "doc_id", "training", "n_tokens", "counted", "base", "inside"]
     scored = encoded.select(*names, "codes").mapInArrow(
         _scoring(model, names),
