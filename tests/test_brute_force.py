@@ -1,6 +1,7 @@
 """Jobs over the dirty sf0.01 tables against direct Python versions of their rules."""
 
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -67,6 +68,21 @@ def _keys(spool):
     return {k: (jan(r[0]), name(r[2]), r[1].replace("\n", "　").replace("\r", "")) for k, r in spool.items() if r[0] != ""}
 
 
+def _literal(keys):
+    """Records that stay under the duplicate rule whose exceptions are for the whole table."""
+    in_all = Counter(k[0] for k in keys.values())
+    seen, repeats = set(), []
+    for k in sorted(keys):
+        if in_all[keys[k][0]] > 1:
+            if keys[k] in seen:
+                repeats.append(k)
+            seen.add(keys[k])
+    left = [k for k in sorted(keys) if k not in set(repeats[1:])]
+    counts = Counter(keys[k][0] for k in left)
+    still = [k for k in left if counts[keys[k][0]] > 1]
+    return set(left) - set(still[1:])
+
+
 def test_duplicate_policies(spark, tables, spool):
     keys = _keys(spool)
     order = sorted(keys)
@@ -75,19 +91,7 @@ def test_duplicate_policies(spark, tables, spool):
         by_jan.setdefault(keys[k][0], []).append(k)
     keep_first = {v[0] for v in by_jan.values()}
     drop_conflicts = {v[0] for v in by_jan.values() if len({keys[k][1:] for k in v}) == 1}
-    # the whole-table rule
-    seen, repeats = set(), []
-    for k in order:
-        if len(by_jan[keys[k][0]]) > 1:
-            if keys[k] in seen:
-                repeats.append(k)
-            seen.add(keys[k])
-    step1 = [k for k in order if k not in set(repeats[1:])]
-    counts = {}
-    for k in step1:
-        counts[keys[k][0]] = counts.get(keys[k][0], 0) + 1
-    dup = [k for k in step1 if counts[keys[k][0]] > 1]
-    literal = {k for k in step1 if counts[keys[k][0]] == 1} | set(dup[:1])
+    literal = _literal(keys)
 
     def got(fn):
         return {(r["shard"], r["line_no"]) for r in fn(spark, tables).collect()}
@@ -138,8 +142,7 @@ def test_publish_run_feed(spark, tables, spool):
     for ks in by_jan.values():
         if len({(rows[k][2], rows[k][0]) for k in ks}) == 1:
             r = rows[ks[0]]
-            ok = r[3] is not None and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", r[4]) and r[3] > float(r[4])
-            if ok:
+            if _has_margin(r):
                 want.add(r)
     got = {tuple(r) for r in records.publish_run(spark, tables).collect()}
     assert got == want
@@ -164,6 +167,87 @@ def test_clean_catalog_feed(spark, tables):
     assert got == want
 
 
+def _has_margin(r):
+    return r[3] is not None and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", r[4]) and r[3] > float(r[4])
+
+
+def test_feeds_by_the_whole_table_rule(spark, tables, spool):
+    want = {_feed_row(spool[k]) for k in _literal(_keys(spool))}
+    assert {tuple(r) for r in records.controller_compatible_feed(spark, tables).collect()} == want
+    assert {tuple(r) for r in records.rebuild_feed_offline(spark, tables).collect()} == {r for r in want if _has_margin(r)}
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_merged_records_and_their_snapshot(spark, tables, spool):
+    merged = [(seq, k[0], *spool[k][:11]) for seq, k in enumerate(sorted(spool))]
+    assert _rows(records.merge_shards(spark, tables)) == sorted(merged, key=repr)
+    assert _rows(records.write_snapshot(spark, tables)) == sorted(((m[0], *m[2:]) for m in merged), key=repr)
+
+
+def test_records_new_since_the_snapshot(spark, tables, spool):
+    snapshot = pq.read_table(f"{tables}/snapshot_items.parquet").to_pydict()
+    jans, parts = set(snapshot["jan"]) - {None}, set(snapshot["part_no"])
+    unseen = [(*k, r[0], r[1], r[2], r[9]) for k, r in spool.items() if r[0] not in jans]
+    assert _rows(records.drop_seen_jan(spark, tables)) == sorted(unseen, key=repr)
+    first = {}
+    for k in sorted(spool):
+        first.setdefault(spool[k][1], k)
+    want = [(part, *k, spool[k][0], spool[k][2], spool[k][9]) for part, k in first.items()]
+    assert _rows(records.first_per_part_no(spark, tables)) == sorted(want, key=repr)
+    fetch = [(part, spool[k][8], spool[k][9]) for part, k in first.items() if part not in parts]
+    assert _rows(records.new_item_fetch_list(spark, tables)) == sorted(fetch, key=repr)
+
+
+def test_jan_conflict_report(spark, tables, spool):
+    keys, by_jan = _keys(spool), {}
+    for k in sorted(keys):
+        by_jan.setdefault(keys[k][0], []).append(k)
+    want = [
+        (jan, len(ks), variants, *ks[0], len({spool[k][9] for k in ks}))
+        for jan, ks in by_jan.items()
+        if (variants := len({keys[k][1:] for k in ks})) > 1
+    ]
+    assert want and _rows(records.jan_conflict_report(spark, tables)) == sorted(want, key=repr)
+
+
+def test_unseen_urls(spark, tables):
+    from tanaban.functions.urls import canonical_url
+    from tanaban.plans import search
+
+    ledger = pq.read_table(f"{tables}/ledger_entries.parquet").to_pylist()
+    collected = {canonical_url(e["entry"]) for e in ledger if e["kind"] == "url" and e["entry"] is not None}
+    found = {}
+    for r in pq.read_table(f"{tables}/search_outcomes.parquet").to_pylist():
+        if _actions(r)[0][0] == "collect":
+            found.setdefault(canonical_url(r["landed_url"]), []).append(r["probe_id"])
+    want = [(url, min(ids), len(ids)) for url, ids in found.items() if url not in collected]
+    assert _rows(search.unseen_urls(spark, tables)) == sorted(want, key=repr)
+
+
+def test_makers_and_cards_set_apart(spark, tables):
+    from tanaban.plans import pages
+
+    first = {}
+    for r in sorted(pq.read_table(f"{tables}/listing_pages.parquet", columns=["page_id", "html"]).to_pylist(), key=lambda r: r["page_id"]):
+        for pos, found in enumerate(re.findall(r'<(\w+)[^>]*class="el_suggestion-item"[^>]*>(.*?)</\1>', r["html"], re.S)):
+            first.setdefault(_text(found[1]).strip(), (r["page_id"], pos))
+    first.pop("", None)
+    want = [(maker, *at, i) for i, (maker, at) in enumerate(sorted(first.items(), key=lambda f: f[1]))]
+    assert want and _rows(pages.distinct_makers(spark, tables)) == sorted(want, key=repr)
+
+    status = {(r["page_id"], r["pos"]): r for r in pages.card_status(spark, tables).collect()}
+    fields = pages.card_fields(spark, tables).collect()
+    apart = [
+        (r["page_id"], r["pos"], r["jan"], r["part_no"], r["name"], r["maker"], r["order_no"], status[r["page_id"], r["pos"]]["button_text"])
+        for r in fields
+        if not status[r["page_id"], r["pos"]]["orderable"]
+    ]
+    assert apart and _rows(pages.discontinued_cards(spark, tables)) == sorted(apart, key=repr)
+
+
 def _text(fragment):
     import html as H
 
@@ -246,8 +330,6 @@ def _actions(r):
 
 
 def test_next_probes_and_discovery(spark, tables):
-    from collections import Counter
-
     from tanaban.functions.urls import canonical_url
     from tanaban.plans import search
 
