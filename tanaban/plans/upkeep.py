@@ -16,11 +16,12 @@ from tanaban.operators.spool import parse_records, record_line, spool_rejects
 from tanaban.plans.catalog import raw_order_columns
 from tanaban.plans.records import SPOOL_ORDER, publish, publish_records, spool_text
 from tanaban.schema import RAW
+from tanaban.sources.catalog import CATALOG, barcode, bucket_of, lay_over, read_catalog
 from tanaban.sources.journal import Journal, finish
 from tanaban.sources.snapshot import read_snapshot
 from tanaban.sources.spool import SPOOL_ENCODING, write_spool
 from tanaban.sources.tables import read_table, table_path
-from tanaban.storage import join_path, new_job_dir, run_id, stage
+from tanaban.storage import join_path, lasting_job_dir, new_job_dir, run_id, stage
 
 
 def refresh(spool: DataFrame, snapshot: DataFrame, root: str) -> dict:
@@ -51,6 +52,22 @@ def refresh_catalog(spark: SparkSession, tables: str) -> DataFrame:
     return refresh(spool_text(spark, tables), snapshot, new_job_dir(spark, "refresh"))["feed"]
 
 
+def refresh_buckets(spark: SparkSession, tables: str) -> DataFrame:
+    """Keep the raw catalogue current in buckets of barcodes: this run's records replace those
+    of the same barcodes, and only the buckets they fall into are rewritten. The first run
+    starts from the snapshot. Returns the records and barcodes of each bucket, and whether
+    this run rewrote it."""
+    journal = Journal(spark, lasting_job_dir(spark, "catalog", tables))
+    if not journal.parts(CATALOG):
+        lay_over(journal, read_snapshot(spark, table_path(tables, "snapshot_items")))
+    rewritten = lay_over(journal, parse_records(spool_text(spark, tables), keep=SPOOL_ORDER))
+    records = read_catalog(journal).select(barcode().alias("jan")).withColumn("bucket", bucket_of(F.col("jan")))
+    per_jan = records.groupBy("bucket", "jan").agg(F.count(F.lit(1)).alias("n"))
+    return per_jan.groupBy("bucket").agg(
+        F.sum("n").alias("records"), F.count(F.lit(1)).alias("jans"), F.first(F.col("bucket").isin(rewritten)).alias("rewritten")
+    )
+
+
 def remaining_lines(spool: DataFrame, pages: DataFrame) -> DataFrame:
     """Spool lines (shard, line_no, line) for the orderable cards of `pages` whose barcode
     their shard's `spool` doesn't hold yet, numbered after the shard's last line.
