@@ -19,8 +19,9 @@ from tanaban.llm.labelled import FOLDS, HELD_OUT, labelled_texts, training_label
 from tanaban.llm.rows import remainder, with_computed
 from tanaban.sources.tables import read_table
 
-#: Labelled documents that the field is fitted on, at most, and lines that each may have.
-MAX_LABELLED, MAX_LINES = 6000, 1000
+#: The field is fitted on at most MAX_LABELLED labelled documents, and on a stretch of at most
+#: MAX_LINES lines from the middle of each: 1.2 million lines, which take 0.4 GB.
+MAX_LABELLED, MAX_LINES = 6000, 200
 STEPS, RATE, RIDGE = 150, 0.1, 1e-3
 THRESHOLD = 0.5
 N_FEATURES = 11
@@ -128,7 +129,9 @@ def fit_scale(means: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 def _sampled():
     def one(text):
         features, sizes = line_features(text)
-        return (features.ravel(), sizes) if 0 < len(features) <= MAX_LINES else (None, None)
+        first = max(0, len(features) - MAX_LINES) // 2
+        stretch = slice(first, first + MAX_LINES)
+        return (features[stretch].ravel(), sizes[stretch]) if len(features) else (None, None)
 
     return lambda texts: list(zip(*map(one, texts), strict=True))
 
