@@ -1,15 +1,15 @@
 """Listing pages to product cards, card fields and page facts.
 
-The only Python step is the per-page parse (`mapInPandas` over Arrow batches of
-(page_id, html), one output row per card); pages are never collected. Everything after
+The only Python step is the per-page parse (`mapInArrow` over batches of (page_id, html),
+one output row per card); pages are never collected. Everything after
 it (labelled-value lookup, title split, status, counts) is native Spark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -68,7 +68,8 @@ CARD_FIELDS = [
 ]
 
 
-def _card_row(pos: int, card, with_text: bool) -> dict:
+def _card_row(pos: int, card, with_text: bool) -> tuple:
+    """The values of CARD_FIELDS."""
     figure = card.find(cls=IMAGE_FIGURE_CLASS, tag="figure")
     img = figure.find(tag="img") if figure is not None else None
     section = card.find(tag="section", cls=SPEC_SECTION_CLASS)
@@ -79,63 +80,75 @@ def _card_row(pos: int, card, with_text: bool) -> dict:
     data = box.find(tag="dl", cls=DATA_CLASS) if box is not None else None
     stock = box.find(tag="dl", cls=STOCK_CLASS) if box is not None else None
     button = card.find(tag="button", class_is=CART_BUTTON_CLASS)
-    return {
-        "pos": pos,
-        "card_text": card.text() if with_text else None,
-        "image_url": attr_of(img, "src"),
-        "item_url": attr_of(link, "href"),
-        "title_text": text_of(title),
-        "info_text": text_of(info),
-        "data_text": text_of(data),
-        "stock_text": text_of(stock),
-        "has_button": button is not None,
-        "button_text": text_of(button),
-        "parse_error": None,
-    }
+    return (
+        pos,
+        card.text() if with_text else None,
+        attr_of(img, "src"),
+        attr_of(link, "href"),
+        text_of(title),
+        text_of(info),
+        text_of(data),
+        text_of(stock),
+        button is not None,
+        text_of(button),
+        None,
+    )
 
 
-# Pages parsed per output chunk: bounds the Python memory of a task whatever the Arrow
-# batch size and page size are.
+# Pages whose rows make one output batch. Only one page at a time becomes Python text, so the
+# memory of a task depends neither on the pages it reads nor on how many come in one batch.
 PAGES_PER_CHUNK = 256
+ARROW_TYPES = {IntegerType(): pa.int32(), StringType(): pa.string(), BooleanType(): pa.bool_()}
+
+
+def page_reader(rows_of: Callable[[str | None], list[tuple]], fields: Sequence[StructField], same: Sequence[str]):
+    """A step for `mapInArrow`: the columns `same` of each page, and the `fields` of each row that
+    `rows_of` finds in its HTML."""
+    names = [*same, *[f.name for f in fields]]
+    kinds = [ARROW_TYPES[f.dataType] for f in fields]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, PAGES_PER_CHUNK):
+                chunk = batch.slice(start, PAGES_PER_CHUNK)
+                rows, page = [], []
+                for i, html in enumerate(chunk.column("html")):
+                    found = rows_of(html.as_py())
+                    rows += found
+                    page += [i] * len(found)
+                kept = [chunk.column(c).take(pa.array(page, pa.int32())) for c in same]
+                made = [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)]
+                yield pa.RecordBatch.from_arrays([*kept, *made], names=names)
 
+    return run
 
-def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for start in range(0, len(pdf), PAGES_PER_CHUNK):
-            yield pdf.iloc[start : start + PAGES_PER_CHUNK]
-
-
-def _page_cards(carry: Sequence[str], with_text: bool):
-    names = [f.name for f in CARD_FIELDS]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in _chunks(batches):
-            rows = []
-            for rec in pdf.itertuples(index=False):
-                base = {c: getattr(rec, c) for c in ("page_id", *carry)}
-                html = rec.html
-                if html is None:
-                    continue
-                try:
-                    doc = parse(html)
-                    cards = [_card_row(i, c, with_text) for i, c in enumerate(doc.find_all(cls=CARD_CLASS))]
-                except Exception as exc:  # a broken page is reported, not fatal
-                    cards = [dict.fromkeys(names) | {"parse_error": f"{type(exc).__name__}: {exc}"}]
-                rows.extend(base | c for c in cards)
-            yield pd.DataFrame(rows, columns=["page_id", *carry, *names])
 
-    return run
+def _from_pages(pages: DataFrame, rows_of: Callable[[str | None], list[tuple]], fields: Sequence[StructField], carry: Sequence[str] = ()) -> DataFrame:
+    same = ["page_id", *carry]
+    src = spread(pages.select(*same, "html"), "page_id")
+    return src.mapInArrow(page_reader(rows_of, fields, same), StructType([*[src.schema[c] for c in same], *fields]))
 
 
-def explode_cards(pages: DataFrame, carry: Sequence[str] = (), with_text: bool = False) -> DataFrame:
+def explode_cards(pages: DataFrame, carry: Sequence[str] = (), with_text: bool = False, no_html: str | None = None) -> DataFrame:
     """One row per card (any element with class token bl_item-area), pos = 0-based order
     on the page, with its links, labelled blocks and cart button.
 
     A page that fails to parse gives one row with null pos and `parse_error` set.
+    So does a page without HTML if `no_html` names the error; else it gives none.
     `carry` names page columns to repeat on every card row."""
-    src = spread(pages.select("page_id", *carry, "html"), "page_id")
-    schema = StructType([src.schema["page_id"], *[src.schema[c] for c in carry], *CARD_FIELDS])
-    return src.mapInPandas(_page_cards(list(carry), with_text), schema)
+
+    def failed(reason: str) -> list[tuple]:
+        return [(*[None] * (len(CARD_FIELDS) - 1), reason)]
+
+    def cards_of(html: str | None) -> list[tuple]:
+        if html is None:
+            return failed(no_html) if no_html else []
+        try:
+            return [_card_row(i, c, with_text) for i, c in enumerate(parse(html).find_all(cls=CARD_CLASS))]
+        except Exception as exc:  # a broken page is reported, not fatal
+            return failed(f"{type(exc).__name__}: {exc}")
+
+    return _from_pages(pages, cards_of, CARD_FIELDS, carry)
 
 
 PAGE_FIELDS = [
@@ -145,44 +158,31 @@ PAGE_FIELDS = [
 ]
 
 
-def _page_facts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in _chunks(batches):
-        rows = []
-        for page_id, html in zip(pdf["page_id"], pdf["html"]):
-            if html is None:
-                rows.append((page_id, None, None, None))
-                continue
-            doc = parse(html)
-            hit = doc.find(tag="div", cls=HIT_COUNT_CLASS)
-            wrap = doc.find(tag="div", cls=COMMENT_CLASS)
-            ul = wrap.find(tag="ul") if wrap is not None else None
-            li = ul.find(tag="li") if ul is not None else None
-            rows.append((page_id, text_of(hit), text_of(li), doc.text()))
-        yield pd.DataFrame(rows, columns=["page_id", "hit_text", "comment_text", "page_text"])
+def _page_facts(html: str | None) -> list[tuple]:
+    if html is None:
+        return [(None, None, None)]
+    doc = parse(html)
+    hit = doc.find(tag="div", cls=HIT_COUNT_CLASS)
+    wrap = doc.find(tag="div", cls=COMMENT_CLASS)
+    ul = wrap.find(tag="ul") if wrap is not None else None
+    li = ul.find(tag="li") if ul is not None else None
+    return [(text_of(hit), text_of(li), doc.text())]
 
 
 def page_facts(pages: DataFrame) -> DataFrame:
     """Per page: hit-count text, the first notice line and the whole text content."""
-    src = spread(pages.select("page_id", "html"), "page_id")
-    return src.mapInPandas(_page_facts, StructType([src.schema["page_id"], *PAGE_FIELDS]))
+    return _from_pages(pages, _page_facts, PAGE_FIELDS)
 
 
-def _suggestions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in _chunks(batches):
-        rows = []
-        for page_id, html in zip(pdf["page_id"], pdf["html"]):
-            if html is None or SUGGESTION_CLASS not in html:
-                continue
-            for i, node in enumerate(parse(html).find_all(cls=SUGGESTION_CLASS)):
-                rows.append((page_id, i, node.text()))
-        yield pd.DataFrame(rows, columns=["page_id", "pos", "maker"])
+def _suggestions(html: str | None) -> list[tuple]:
+    if html is None or SUGGESTION_CLASS not in html:
+        return []
+    return [(i, node.text()) for i, node in enumerate(parse(html).find_all(cls=SUGGESTION_CLASS))]
 
 
 def suggested_makers(pages: DataFrame) -> DataFrame:
     """One row per suggestion-list element: page_id, pos, its text (untrimmed)."""
-    src = spread(pages.select("page_id", "html"), "page_id")
-    schema = StructType([src.schema["page_id"], StructField("pos", IntegerType()), StructField("maker", StringType())])
-    return src.mapInPandas(_suggestions, schema)
+    return _from_pages(pages, _suggestions, [StructField("pos", IntegerType()), StructField("maker", StringType())])
 
 
 # ------------------------------------------------------------------ native steps

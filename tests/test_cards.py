@@ -1,5 +1,9 @@
 """Listing pages: a hand-traced card, its damaged variants, page facts and a round trip."""
 
+import tracemalloc
+
+import pyarrow as pa
+
 from tanaban.operators import cards as K
 from tanaban.plans.pages import extract
 
@@ -122,3 +126,14 @@ def test_malformed_declarations_are_comments(spark):
     facts = K.page_facts(spark.createDataFrame([(1, page)], "page_id long, html string"))
     assert tuple(K.page_counts(facts).first()) == (1, None, 4)
     assert K.classify_page(facts).first()["status"] == "ok"
+
+
+def test_one_page_at_a_time_becomes_text():
+    html = page("あ" * 100_000)
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(400)), "html": [html] * 400})
+    read = K.page_reader(K._suggestions, [K.CARD_FIELDS[0], K.CARD_FIELDS[1]], ["page_id"])
+    tracemalloc.start()
+    found = sum(out.num_rows for out in read(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 0 and peak < 10 * len(html)
