@@ -7,6 +7,7 @@ it (labelled-value lookup, title split, status, counts) is native Spark.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -190,22 +191,16 @@ def suggested_makers(pages: DataFrame) -> DataFrame:
 def labelled_values(block: Column, labels: Sequence[str]) -> list[Column]:
     """For each label, the line after the last line whose first matching label it is.
 
-    The block is split on LF; labels earlier in the list win within a line; a matching
-    last line yields nothing. Values count as lines too."""
-    lines = F.split(block, "\n", -1)
-    n = F.size(lines)
+    Lines end at LF; labels earlier in the list win within a line; a matching last line
+    yields nothing. Values count as lines too. One search a label, from the last line back."""
+    quoted = [re.escape(label) for label in labels]
 
-    def first_label(line: Column) -> Column:
-        expr = F.lit(-1)
-        for r in reversed(range(len(labels))):
-            expr = F.when(line.contains(labels[r]), F.lit(r)).otherwise(expr)
-        return expr
+    def value(r: int) -> Column:
+        earlier = f"(?![^\\n]*(?:{'|'.join(quoted[:r])}))" if r else ""
+        pattern = rf"(?s)\A(?:.*\n)?(?=[^\n]*{quoted[r]}){earlier}[^\n]*\n([^\n]*)"
+        return F.get(F.regexp_extract_all(block, F.lit(pattern), 1), 0)
 
-    idx = F.sequence(F.lit(0), F.greatest(n - 2, F.lit(0)))
-    def matches(r: int):
-        return lambda k: (k < n - 1) & (first_label(F.get(lines, k)) == r)
-
-    return [F.get(lines, F.array_max(F.filter(idx, matches(r))) + 1) for r in range(len(labels))]
+    return [value(r) for r in range(len(labels))]
 
 
 def split_title(title: Column) -> tuple[Column, Column]:

@@ -1,5 +1,6 @@
 """Listing pages: a hand-traced card, its damaged variants, page facts and a round trip."""
 
+import time
 import tracemalloc
 
 import pyarrow as pa
@@ -137,3 +138,11 @@ def test_one_page_at_a_time_becomes_text():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert found == 0 and peak < 10 * len(html)
+
+
+def test_long_blocks_take_one_search_a_label(spark):
+    block = "品番\nfirst\n" + "x\n" * 30_000 + "品番\nlast\n" + "x\n" * 30_000
+    df = spark.createDataFrame([(block,)], "block string")
+    began = time.monotonic()
+    assert df.select(*K.labelled_values(df["block"], ["商品コード", "品番"])).first()[:] == (None, "last")
+    assert time.monotonic() - began < 30
