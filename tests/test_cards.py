@@ -146,3 +146,10 @@ def test_long_blocks_take_one_search_a_label(spark):
     began = time.monotonic()
     assert df.select(*K.labelled_values(df["block"], ["商品コード", "品番"])).first()[:] == (None, "last")
     assert time.monotonic() - began < 30
+
+
+def test_pages_without_html_are_reported_on_request(spark):
+    df = _pages(spark, [page(card(1)), None])
+    told = K.explode_cards(df, no_html="not UTF-8").where("parse_error is not null")
+    assert [(r["page_id"], r["pos"], r["parse_error"]) for r in told.collect()] == [(1, None, "not UTF-8")]
+    assert K.explode_cards(df).count() == 1
