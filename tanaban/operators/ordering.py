@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tanaban.storage import stage
@@ -26,12 +26,14 @@ _LOW_BITS = (1 << 33) - 1
 
 def with_position(
     df: DataFrame,
-    order: Sequence[str],
+    order: Sequence[str | Column],
     name: str,
     groups: Sequence[str] = (),
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add `name`: the 0-based rank of each row by `order` within `groups` (or the table)."""
+    """Add `name`: the 0-based rank of each row by `order` within `groups` (or the table).
+
+    Expressions in `order` are worked out for sorting only: neither moved nor written."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*groups, *order]

@@ -46,7 +46,7 @@ def publish_update(new: DataFrame, old: DataFrame, root: str) -> DataFrame:
     and keep `new` there as the base of the next update (`last_published`)."""
     journal = Journal(new.sparkSession, root)
     part = journal.new_part(PUBLISHED)
-    new.select(FEED).write.parquet(part)
+    new.select(FEED).write.option("compression", "zstd").parquet(part)
     kept = new.sparkSession.read.parquet(part)
     update = stage(feed_update(kept, old), "feed_update")
     export_feed(update, root, ["jan"], lead=ACTION_HEADER)

@@ -13,7 +13,6 @@ from tanaban.operators import cards as K
 from tanaban.operators.feed import drop_missing_jan
 from tanaban.operators.ordering import with_position
 from tanaban.operators.spool import parse_records, record_line, spool_rejects
-from tanaban.plans.catalog import raw_order_columns
 from tanaban.plans.records import SPOOL_ORDER, publish, publish_records, spool_text
 from tanaban.schema import RAW
 from tanaban.sources.catalog import CATALOG, barcode, bucket_of, lay_over, read_catalog
@@ -40,7 +39,7 @@ def refresh(spool: DataFrame, snapshot: DataFrame, root: str) -> dict:
     replaced = new.select(jan.alias("_jan")).distinct()
     old = drop_missing_jan(snapshot.select(*RAW)).withColumn("_jan", jan).join(replaced, "_jan", "left_anti").drop("_jan")
     # new records keep their spool order; old ones have none, so their raw values order them
-    old, by_value = raw_order_columns(old)
+    by_value = [F.coalesce(F.col(c), F.lit("")) for c in RAW]
     records = new.withColumn("_old", F.lit(False)).unionByName(old.withColumn("_old", F.lit(True)), allowMissingColumns=True)
     merged = with_position(records, ["_old", *SPOOL_ORDER, *by_value], "seq")
     return {"rejects": quarantine, **publish_records(merged, root, rid)}

@@ -19,7 +19,7 @@ SNAPSHOT_SCHEMA = StructType([StructField("seq", LongType(), True), *RAW_SCHEMA.
 def write_snapshot(records: DataFrame, root: str, run_id: str) -> str:
     """Write records (seq plus the eleven raw fields) as a new run, which is then current."""
     out = join_path(root, f"run={run_id}")
-    records.select(*SNAPSHOT_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(out)
+    records.select(*SNAPSHOT_SCHEMA.fieldNames()).write.mode("errorifexists").option("compression", "zstd").parquet(out)
     return out
 
 

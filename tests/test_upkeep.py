@@ -2,10 +2,12 @@
 
 from tanaban.functions.urls import without_page
 from tanaban.plans import coverage, records, search, upkeep
+from tanaban.schema import RAW
 from tanaban.sources.journal import Journal, finished_keys
 from tanaban.sources.snapshot import read_snapshot
 from tanaban.sources.spool import decode_spool, read_spool_files
 from tanaban.sources.tables import read_table, table_path
+from tanaban.storage import noted_work_tables
 
 from .conftest import rows
 
@@ -54,3 +56,10 @@ def test_discovery_closes_split_makers(spark, tables, tmp_path):
     finished = coverage.maker_progress(spark, tables).where("finished").select("maker")
     logged = finished.join(outcomes.select("maker").distinct(), "maker", "left_semi")
     assert rows(ledger, "entry") == rows(logged, "maker")
+
+
+def test_refresh_writes_each_value_once(spark, tables):
+    with noted_work_tables() as written:
+        upkeep.refresh_catalog(spark, tables)
+    numbered = next(path for path in written if "/positions/" in path)
+    assert set(spark.read.parquet(numbered).columns) == {*RAW, "shard", "line_no", "_old", "_pid", "_local"}
