@@ -12,8 +12,11 @@ id's hash. Copies of a text stay together unless a cut must divide them to keep
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from tanaban.operators.ordering import with_position
@@ -53,6 +56,13 @@ def _metadata(docs: DataFrame, categories: tuple[str, ...]) -> DataFrame:
     )
 
 
+def _small_table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    """`rows` as a table in the plan itself. From a list of tuples Spark would make a dataset that
+    starts Python workers each time it is read."""
+    kinds = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_arrays([pa.array(c, k.type) for c, k in zip(zip(*rows), kinds)], schema=kinds))
+
+
 def _medians(rows: DataFrame, leaves: dict[int, int]) -> dict[int, tuple[int, int, int]]:
     """For each node that is to be cut: its dimension, the last coordinate of the left part
     and the number of leaves there. Nodes are named by their first leaf."""
@@ -67,9 +77,10 @@ def _medians(rows: DataFrame, leaves: dict[int, int]) -> dict[int, tuple[int, in
             seek[r["first"]] = [dim, r[f"lo{dim}"], r[f"hi{dim}"], r["bytes"] * left / leaves[r["first"]], left]
     cuts = {}
     while seek:
-        nodes = spark.createDataFrame(
-            [(k, dim, lo, hi, (hi - lo) // BINS + 1, float(left_bytes)) for k, (dim, lo, hi, left_bytes, _) in seek.items()],
+        nodes = _small_table(
+            spark,
             "first int, dim int, lo long, hi long, step long, target double",
+            [(k, dim, lo, hi, (hi - lo) // BINS + 1, float(left_bytes)) for k, (dim, lo, hi, left_bytes, _) in seek.items()],
         )
         at = F.element_at("at", F.col("dim") + 1)
         bins = (
@@ -104,8 +115,10 @@ def shard_by_metadata(docs: DataFrame, shards: int = SHARDS, categories: tuple[s
         cuts = _medians(rows, leaves)
         if not cuts:
             break
-        table = docs.sparkSession.createDataFrame(
-            [(first, dim, cut, first + left) for first, (dim, cut, left) in cuts.items()], "first int, dim int, cut long, right int"
+        table = _small_table(
+            docs.sparkSession,
+            "first int, dim int, cut long, right int",
+            [(first, dim, cut, first + left) for first, (dim, cut, left) in cuts.items()],
         )
         right = F.element_at("at", F.col("dim") + 1) > F.col("cut")
         rows = stage(

@@ -49,3 +49,9 @@ def test_shards_of_odd_rows(spark, odd_docs, no_docs):
         slots[r["shard"]].append(r["slot"])
     assert set(slots) <= set(range(4)) and all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert shards.shard_by_metadata(no_docs).count() == 0
+
+
+def test_cuts_stand_in_the_plan(spark):
+    cuts = shards._small_table(spark, "first int, cut long, target double", [(0, 2**40, 1.5), (7, 3, 2.0)])
+    assert [tuple(r) for r in cuts.collect()] == [(0, 2**40, 1.5), (7, 3, 2.0)]
+    assert "LocalTableScan" in cuts._jdf.queryExecution().executedPlan().toString()
