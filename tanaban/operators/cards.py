@@ -182,8 +182,10 @@ def _suggestions(html: str | None) -> list[tuple]:
 
 
 def suggested_makers(pages: DataFrame) -> DataFrame:
-    """One row per suggestion-list element: page_id, pos, its text (untrimmed)."""
-    return _from_pages(pages, _suggestions, [StructField("pos", IntegerType()), StructField("maker", StringType())])
+    """One row per suggestion-list element: page_id, pos, its text (untrimmed).
+
+    Few pages have such a list; only those are handed to Python."""
+    return _from_pages(pages.where(F.col("html").contains(SUGGESTION_CLASS)), _suggestions, [StructField("pos", IntegerType()), StructField("maker", StringType())])
 
 
 # ------------------------------------------------------------------ native steps

@@ -153,3 +153,8 @@ def test_pages_without_html_are_reported_on_request(spark):
     told = K.explode_cards(df, no_html="not UTF-8").where("parse_error is not null")
     assert [(r["page_id"], r["pos"], r["parse_error"]) for r in told.collect()] == [(1, None, "not UTF-8")]
     assert K.explode_cards(df).count() == 1
+
+
+def test_only_pages_with_suggestions_go_to_python(spark):
+    plan = K.suggested_makers(_pages(spark, ["<p>"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("MapInArrow") < plan.index("Contains(html")
