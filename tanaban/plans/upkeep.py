@@ -101,7 +101,7 @@ def resume_run(spool: DataFrame, ledger: DataFrame, pages: DataFrame, root: str)
     write_spool(spool, spools, run_id())
     write_spool(added, spools, run_id())
 
-    lost = K.classify_page(K.page_facts(todo)).where("status = 'logged_out'").select("page_id")
+    lost = K.notices(todo).where(K.logged_out(F.col("comment_text"))).select("page_id")
     open_searches = todo.join(lost, "page_id", "left_semi").select("shard", "entry").distinct()
     done = todo.select("shard", "entry").distinct().join(open_searches, ["shard", "entry"], "left_anti")
     done = stage(done.select("shard", F.lit("url").alias("kind"), "entry"), "finished_searches")

@@ -158,3 +158,8 @@ def test_pages_without_html_are_reported_on_request(spark):
 def test_only_pages_with_suggestions_go_to_python(spark):
     plan = K.suggested_makers(_pages(spark, ["<p>"]))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("MapInArrow") < plan.index("Contains(html")
+
+
+def test_notices(spark):
+    df = _pages(spark, [page(card(1)), "<p>", None])
+    assert [tuple(r) for r in K.notices(df).orderBy("page_id").collect()] == [(0, "ようこそ"), (1, None), (2, None)]
