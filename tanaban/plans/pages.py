@@ -106,9 +106,9 @@ def extract_records(spark: SparkSession, tables: str) -> DataFrame:
     return kept.select("page_id", "pos", *RAW)
 
 
-def worker_lines(pages: DataFrame, known_jans: DataFrame) -> DataFrame:
+def worker_lines(cards: DataFrame, known_jans: DataFrame) -> DataFrame:
     """Per shard, the first card of each raw barcode in fetch order, as numbered spool lines."""
-    kept = extract(K.card_fields(K.explode_cards(pages, carry=["shard"]), carry=["shard"]), known_jans)
+    kept = extract(K.card_fields(cards, carry=["shard"]), known_jans)
     first = first_per_key(kept, ["shard", "jan"], PAGE_ORDER)
     lines = first.select("shard", "page_id", "pos", record_line(first).alias("line"))
     numbered = with_position(lines, PAGE_ORDER, "line_no", groups=["shard"])
@@ -119,10 +119,11 @@ def capture_run(pages: DataFrame, known_jans: DataFrame, root: str, rid: str) ->
     """A capture run: append each shard's new lines to its spool as cp932 (a new run
     folder, so the previous spool stays as the backup) and enter the finished page URLs in the
     ledger under `root`, each once. A logged-out page is not finished: it has to be fetched
-    again. Returns the lines and the path of the spool."""
-    lines = stage(worker_lines(pages, known_jans), "worker_lines")
+    again. Each page is parsed once. Returns the lines and the path of the spool."""
+    cards, notices = K.split_notices(stage(K.explode_cards(pages, carry=["shard"], with_notices=True), "worker_pages"))
+    lines = stage(worker_lines(cards, known_jans), "worker_lines")
     spool = write_spool(lines, join_path(root, "spool"), rid)
-    fetched = K.classify_page(K.page_facts(pages)).where(F.col("status") != "logged_out").select("page_id")
+    fetched = notices.where(~K.logged_out(F.col("comment_text"))).select("page_id")
     finished = pages.join(fetched, "page_id", "left_semi").select("shard", F.lit("url").alias("kind"), F.col("url").alias("entry"))
     finish(Journal(pages.sparkSession, root), finished, also={"spool": spool})
     return {"lines": lines, "spool": spool}
