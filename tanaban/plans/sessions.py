@@ -40,13 +40,15 @@ def capture_session(pages: DataFrame, known_jans: DataFrame, root: str) -> DataF
     Returns the pages `done` and `skipped` and the cards `captured` of each shard with pages."""
     spark = pages.sparkSession
     journal = Journal(spark, root)
-    lost = K.classify_page(K.page_facts(pages)).where("status = 'logged_out'").select("page_id")
+    carry = ["shard", "fetched_at"]
+    # each page is parsed once, for its notice and its cards
+    found, notices = K.split_notices(stage(K.explode_cards(pages, carry=carry, with_notices=True), "session_pages"))
+    lost = notices.where(K.logged_out(F.col("comment_text"))).select("page_id")
     answered = stage(pages.join(lost, "page_id", "left_anti").select("shard", "url", *FETCHED), "answered_pages")
     done = stage(_unfinished(answered, journal, "url", "url"), "done_pages")
 
-    todo = pages.join(done.select("page_id"), "page_id", "left_semi")
-    carry = ["shard", "fetched_at"]
-    cards = not_in(K.orderable_records(K.card_fields(K.explode_cards(todo, carry=carry), carry=carry)), known_jans, "jan")
+    fields = K.card_fields(found, carry=carry).join(done.select("page_id"), "page_id", "left_semi")
+    cards = not_in(K.orderable_records(fields), known_jans, "jan")
     lines = cards.select("shard", *FETCHED, "pos", "jan", record_line(cards).alias("line"))
     captured = stage(_unfinished(lines, journal, "jan", "jan"), "captured_cards")
 

@@ -6,7 +6,8 @@ import tracemalloc
 import pyarrow as pa
 
 from tanaban.operators import cards as K
-from tanaban.plans.pages import extract
+from tanaban.plans.pages import capture_run, extract
+from tanaban.plans.sessions import capture_session
 
 # A listing-page card made up for the tests, in the site's layout.
 CARD = """<div class="bl_item-area">
@@ -155,6 +156,17 @@ def test_pages_without_html_are_reported_on_request(spark):
     assert K.explode_cards(df).count() == 1
 
 
+def test_captures_parse_each_page_once(spark, tmp_path, monkeypatch):
+    lost = '<div class="bl_coment-wrap"><ul><li>ログアウトしました</li></ul></div>'
+    rows = [(i, 0, f"/{i}", i, html) for i, html in enumerate([page(card(1) + card(2)), page(""), lost])]
+    pages = spark.createDataFrame(rows, "page_id long, shard int, url string, fetched_at long, html string")
+    known = spark.createDataFrame([], "jan string")
+    parses, reader = [], K.page_reader
+    monkeypatch.setattr(K, "page_reader", lambda *a: parses.append(a) or reader(*a))
+    assert capture_run(pages, known, str(tmp_path / "run"), "1")["lines"].count() == 2 and len(parses) == 1
+    assert tuple(capture_session(pages, known, str(tmp_path / "session")).first()) == (0, 2, 0, 2) and len(parses) == 2
+
+
 def test_only_pages_with_suggestions_go_to_python(spark):
     plan = K.suggested_makers(_pages(spark, ["<p>"]))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("MapInArrow") < plan.index("Contains(html")
