@@ -9,9 +9,12 @@ header leading the first part.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import pickle
+import zlib
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +60,22 @@ def feed_csv_lines(feed: DataFrame, order: Sequence[str], encoding: str = FEED_E
     return header.unionByName(body).withColumn("bytes", encode_text(F.col("line"), encoding, "\r\n"))
 
 
+PACKED = "part int, block int, lines binary"
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of sorted lines as one compressed value, with its place."""
+    for block, batch in enumerate(b for b in batches if b.num_rows):
+        lines = pa.array([zlib.compress(pickle.dumps(batch.column("value").to_pylist()))], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("part")[:1], pa.array([block], pa.int32()), lines], names=["part", "block", "lines"])
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for lines in batch.column("lines"):
+            yield pa.RecordBatch.from_arrays([pa.array(pickle.loads(zlib.decompress(lines.as_py())), pa.binary())], names=["value"])
+
+
 def export_feed(
     feed: DataFrame,
     root: str,
@@ -73,7 +92,7 @@ def export_feed(
     The lines are written in `line_no` order through the text writer with CRLF ends;
     parts are named in line order.
     With `single_file` the result is exactly `root/csv/YYYYMMDD/HHMMSSffffff.csv`
-    (one task writes it); otherwise that name is a folder of ordered parts."""
+    (one task writes it, but all sort: it gets packed blocks of lines to put in order); otherwise that name is a folder of ordered parts."""
     spark = feed.sparkSession
     when = when or datetime.now(timezone.utc)
     target = join_path(root, "csv", when.strftime("%Y%m%d"), when.strftime("%H%M%S%f") + ".csv")
@@ -83,12 +102,14 @@ def export_feed(
     header = feed.sparkSession.createDataFrame([(0, ",".join([*lead.values(), *FEED_HEADERS]))], "_k int, line string")
     lines = body.unionByName(header, allowMissingColumns=True)
     keys = ["_k", *order]
-    value = encode_text(F.col("line"), encoding).cast("string").alias("value")
+    # a global sort: range partitions in key order, and parts are named by partition
+    ordered = lines.orderBy(*keys)
+    value = encode_text(F.col("line"), encoding)
     if not single_file:
-        # a global sort: range partitions in key order, and parts are named by partition
-        lines.orderBy(*keys).select(value).write.mode("errorifexists").option("lineSep", "\r\n").text(target)
+        ordered.select(value.cast("string").alias("value")).write.mode("errorifexists").option("lineSep", "\r\n").text(target)
         return target
-    single = lines.repartitionByRange(1, *keys).sortWithinPartitions(*keys).select(value)
+    packed = ordered.select(F.spark_partition_id().alias("part"), value.alias("value")).mapInArrow(_pack, PACKED)
+    single = packed.repartition(1).sortWithinPartitions("part", "block").mapInArrow(_unpack, "value binary").select(F.col("value").cast("string"))
     staging = new_job_dir(spark, "feed_staging")
     single.write.option("lineSep", "\r\n").text(staging)
     parts = [f for f in list_files(spark, staging) if f.rsplit("/", 1)[-1].startswith("part-")]

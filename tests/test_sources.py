@@ -4,10 +4,11 @@ import glob
 import os
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tanaban.schema import FEED, RAW
-from tanaban.sources.feed_csv import export_feed, feed_csv_lines
+from tanaban.sources.feed_csv import _pack, _unpack, export_feed, feed_csv_lines
 from tanaban.sources.snapshot import read_snapshot, write_snapshot
 from tanaban.sources.spool import decode_spool, read_spool_files, spool_line_bytes, write_spool
 from tanaban.operators.spool import parse_records
@@ -166,3 +167,12 @@ def test_ledgers_and_spools_read_back_over_two_runs(spark, tmp_path):
     got = sorted(r["entry"] for r in read_ledger_csv(spark, str(tmp_path / "ledger")).collect())
     assert got == sorted(f"https://shop.example/search/?maker=M{n}" for n in (0, 1, 10, 11))
     assert sorted(os.listdir(tmp_path / "spool")) == ["run=r1", "run=r2"]
+
+
+def test_single_file_is_put_in_order_from_packed_lines():
+    lines = [f"P-{i},4900000000000,ノート,1200,800".encode("shift_jis") for i in range(10_000)]
+    batch = pa.RecordBatch.from_pydict({"part": pa.array([3] * len(lines), pa.int32()), "value": pa.array(lines, pa.binary())})
+    packed = list(_pack(iter([batch, batch])))
+    assert [p.select(["part", "block"]).to_pylist() for p in packed] == [[{"part": 3, "block": 0}], [{"part": 3, "block": 1}]]
+    assert sum(p.nbytes for p in packed) < batch.nbytes / 2
+    assert [v for p in _unpack(iter(packed)) for v in p.column("value").to_pylist()] == lines * 2
