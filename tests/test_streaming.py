@@ -16,6 +16,7 @@ from tanaban.streaming.sinks import read_batches
 from tanaban.streaming.spool import ingest_spool
 from tanaban.operators.spool import parse_records, spool_rejects
 from tanaban.sources.spool import decode_spool
+from tests.test_cards import card, page
 
 
 def _split(df, folder, parts, key):
@@ -74,6 +75,26 @@ def test_first_seen_in_any_batches(spark, tables, tmp_path):
     assert first.select("page_id", "pos").exceptAll(w).count() == 0 and w.exceptAll(first.select("page_id", "pos")).count() == 0
 
 
+def test_first_seen_keeps_the_first_of_many_cards(spark, tmp_path):
+    """Barcodes on many pages of one batch, and Spark's own state for them: a call into Python for
+    each barcode takes longer than reading its page."""
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    known = spark.createDataFrame([("4900000000003",)], "jan string")
+
+    def arrive(pages):
+        html = [(i, page("".join(card(n) for n in cards))) for i, cards in pages]
+        df = spark.createDataFrame(html, "page_id long, html string")
+        df.repartition(4).write.mode("append").parquet(src)
+        got = first_seen(spark, src, df.schema, known, out).collect()
+        return sorted((r["jan"][-2:], r["page_id"], r["pos"]) for r in got)
+
+    first = [("01", 1, 1), ("02", 1, 0), ("04", 2, 0)]
+    assert arrive([(i, [4, 1, 2, 1] if i > 1 else [2, 1, 3, 1]) for i in range(40, 0, -1)]) == first
+    assert arrive([(i, [1, 5, 4, 5]) for i in range(60, 40, -1)]) == [*first, ("05", 41, 1)]
+    state = spark.read.format("state-metadata").load(f"{out}/first_seen_checkpoint")
+    assert {r["operatorName"] for r in state.select("operatorName").collect()} == {"dedupe"}
+
+
 def test_spool_and_probe_streams(spark, tables, tmp_path):
     spool = spark.read.parquet(f"{tables}/spool_lines.parquet")
     stage, src, out = str(tmp_path / "stage"), str(tmp_path / "src"), str(tmp_path / "out")
